@@ -12,7 +12,52 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Query name -> file holding its SQL.
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "vital_risk_scores": "vital_risk_scores.sql",
+    "vital_decode_failures": "vital_decode_failures.sql",
+    "vital_report_lines": "vital_report_lines.sql",
+    "vitals_stroke_alarms": "stroke_alarms.sql",
+    "patient_hourly_vitals_summary": "patient_hourly_vitals.sql",
+    "patient_latest_vitals": "patient_latest_vitals.sql",
+    "vital_risk_level_counts": "vital_risk_levels.sql",
+    "decode_app_events": "app_events_decoded.sql",
+    "app_events_window_sum": "app_events_minute_sum.sql",
+    "app_events_window_fold": "app_events_fold.sql",
+    "app_events_window_mean": "app_events_mean.sql",
+    "app_events_window_mean_by_app": "app_events_mean_by_app.sql",
+    "app_events_window_count_by_app": "app_events_count_by_app.sql",
+    "app_events_window_min_by_app": "app_events_min_project.sql",
+    "app_command_counts": "app_command_counts.sql",
+    "app_event_arrival_delay": "app_arrival_delay.sql",
+    "app_events_search_docs": "app_search_docs.sql",
+    "log_line_indexing": "log_documents.sql",
+    "log_parse_failures": "log_parse_failures.sql",
+    "log_ip_activity_windows": "log_ip_minutes.sql",
+    "approx_heavy_hitter_ips": "log_heavy_hitters.sql",
+    "topic_to_topic_copy": "log_topic_copy.sql",
+    "tracking_messages_to_table": "log_tracking_rows.sql",
+    "keyed_event_time_windows": "event_time_windows.sql",
+    "late_row_audit": "late_lines.sql",
+    "even_number_window_sums": "even_window_sums.sql",
+    "replicated_window_sums": "replicated_sums.sql",
+    "keyed_incremental_window_sums": "keyed_window_sums.sql",
+    "even_odd_split": "even_outputs.sql",
+    "parity_partitioning": "parity_rows.sql",
+    "union_window_sums": "union_sums.sql",
+    "connect_two_streams": "connected_streams.sql",
+    "keyed_pair_averages": "pair_averages.sql",
+    "delimited_segments": "number_segments.sql",
+    "keyed_delimited_segments": "keyed_number_segments.sql",
+    "word_totals": "word_totals.sql",
+    "windowed_word_count": "windowed_words.sql",
+    "counted_passthrough": "text_passthrough.sql",
+    "name_age_lookup": "name_ages.sql",
+    "name_lookup_misses": "name_misses.sql",
+    "area_mapping_inversion": "mapping_inversion.sql",
+    "current_area_mapping": "current_mapping.sql",
+    "area_mapping_changes": "mapping_changes.sql",
+    "protocol_event_reports": "protocol_event_lines.sql",
+}
 
 
 def reference_sql() -> dict[str, str]:
