@@ -1,9 +1,9 @@
 """JSON decoding helpers for schemaless topic payloads.
 
-``from_json`` returns an all-null struct (not null) for arrays, scalars and
-truncated text, so whether a payload is a JSON object is decided separately
-with ``json_object_keys``, which is null for anything but a valid object.
-Fields whose JSON type matters are read as ``variant``.
+Plain ``from_json`` returns an all-null struct (not null) for arrays, scalars
+and truncated text.  :func:`parse_object` parses once and keeps the
+corrupt-record column, which tells objects from everything else without a
+second parse.  Fields whose JSON type matters are read as ``variant``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,27 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS_TEXT = r"^[0-9]+$"
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_object(payload: Column, schema: str) -> Column:
+    """Parse a payload with a DDL schema, in one pass, recording whether it is
+    a JSON object.
+
+    The result struct has the schema's fields plus ``_corrupt_record``, which
+    holds the payload when it is not valid JSON or not an object (arrays,
+    scalars and truncated text all land there).  Test with
+    :func:`parsed_is_object`.
+    """
+    return F.from_json(payload, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    """True when :func:`parse_object` read a JSON object; False for null,
+    empty, truncated, array or scalar payloads."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
 def is_json_object(payload: Column) -> Column:
     """True when ``payload`` is a valid JSON object; False for null, empty,
     truncated, array or scalar payloads."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import is_json_object, variant_integer, variant_json_text
+from rillet.functions.json import parse_object, parsed_is_object, variant_integer, variant_json_text
 from rillet.functions.time import window_start_ms, window_start_ts
 from rillet.session import ensure_utc
 from rillet.sources.tables import RECORD_KEY, distinct_records, read_table
@@ -20,15 +20,17 @@ APP_EVENT_SCHEMA = "AppId variant, ProjId variant, ReceivedTimeStamp variant, va
 
 
 def decode_app_events_from(msgs: DataFrame) -> DataFrame:
-    """One row per record: typed ids, received_ms, value as JSON text, status.
+    """One row per record: typed ids, received_ms, value as JSON text, the
+    command code (``value.content.cmdcode`` when a string), status.
 
     ``status`` is ``malformed`` (payload not a JSON object), ``incomplete``
     (no integer app_id or received_ms) or ``ok``.  Field names are
     case-sensitive.
     """
-    p = F.from_json("payload", APP_EVENT_SCHEMA)
-    d = msgs.select(*RECORD_KEY, "kafka_ts", is_json_object(F.col("payload")).alias("_obj"), p.alias("_p"))
+    p = parse_object(F.col("payload"), APP_EVENT_SCHEMA)
+    d = msgs.select(*RECORD_KEY, "kafka_ts", p.alias("_p")).withColumn("_obj", parsed_is_object(F.col("_p")))
     obj = F.col("_obj")
+    code = F.try_variant_get(F.col("_p.value"), "$.content.cmdcode", "variant")
     d = d.select(
         *RECORD_KEY,
         "kafka_ts",
@@ -36,7 +38,7 @@ def decode_app_events_from(msgs: DataFrame) -> DataFrame:
         F.when(obj, variant_integer(F.col("_p.ProjId"))).alias("proj_id"),
         F.when(obj, variant_integer(F.col("_p.ReceivedTimeStamp"))).alias("received_ms"),
         F.when(obj, variant_json_text(F.col("_p.value"))).alias("value_json"),
-        F.when(obj, F.col("_p.value")).alias("_value"),
+        F.when(obj & (F.schema_of_variant(code) == "STRING"), F.try_variant_get(code, "$", "string")).alias("cmdcode"),
         obj.alias("_obj"),
     )
     status = (
@@ -122,9 +124,7 @@ def app_events_window_min_by_app(spark: SparkSession, tables: str, size_ms: int
 def app_command_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Events per app, command code (value.content.cmdcode) and hour."""
     ev = ok_events(_events(spark, tables))
-    code = F.try_variant_get(F.col("_value"), "$.content.cmdcode", "variant")
-    cmd = F.when(F.schema_of_variant(code) == "STRING", F.try_variant_get(code, "$", "string"))
-    return ev.groupBy("app_id", cmd.alias("cmdcode"), window_start_ms(F.col("received_ms"), 3_600_000).alias("window_start_ms")).agg(
+    return ev.groupBy("app_id", "cmdcode", window_start_ms(F.col("received_ms"), 3_600_000).alias("window_start_ms")).agg(
         F.count(F.lit(1)).alias("event_count")
     )
 

@@ -19,7 +19,7 @@ from rillet.sources.tables import read_table
 
 
 def numbers_once(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "number_events").dropDuplicates(["seq"])
+    return read_table(spark, tables, "number_events").distinct()
 
 
 def _valued(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,8 +71,8 @@ def parity_partitioning(spark: SparkSession, tables: str, num_partitions: int =
 def union_window_sums(spark: SparkSession, tables: str, size_seconds: int = 2) -> DataFrame:
     """Left and right inputs unioned (duplicates kept), summed per window."""
     raw = read_table(spark, tables, "number_events").where(F.col("value").isNotNull())
-    left = raw.where(F.col("source_name") == "left").dropDuplicates(["seq"])
-    right = raw.where(F.col("source_name") == "right").dropDuplicates(["seq"])
+    left = raw.where(F.col("source_name") == "left").distinct()
+    right = raw.where(F.col("source_name") == "right").distinct()
     both = left.unionByName(right)
     return both.groupBy(window_start_ts(F.col("arrived_at"), size_seconds).alias("window_start")).agg(
         F.sum("value").cast("long").alias("value_sum"), F.count(F.lit(1)).alias("row_count")

@@ -21,7 +21,7 @@ from rillet.sources.tables import read_table
 def machine_steps(events: DataFrame, automaton: Automaton = PROTOCOL_AUTOMATON, target_rows: int = 1 << 20) -> DataFrame:
     """Every applied event (once per event_seq, null types skipped) with the
     state it met, whether it was legal and the state after it."""
-    once = events.dropDuplicates(["event_seq"]).where(F.col("event_type").isNotNull())
+    once = events.distinct().where(F.col("event_type").isNotNull())
     buckets = plan_buckets(once, "event_seq", target_rows)
     return run_automaton(once, ["source_address"], "event_seq", "event_type", buckets, automaton)
 
@@ -75,7 +75,7 @@ def protocol_alert_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def protocol_event_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Report line per event with its address as a dotted quad."""
-    ev = read_table(spark, tables, "protocol_events").dropDuplicates(["event_seq"])
+    ev = read_table(spark, tables, "protocol_events").distinct()
     addr = dotted_quad(F.col("source_address"))
     return ev.select(
         "event_seq", addr.alias("address_text"),

@@ -63,7 +63,7 @@ def window_summaries(marked: DataFrame) -> DataFrame:
 
 
 def _marked(spark: SparkSession, tables: str, window_ms: int, delay_ms: int) -> DataFrame:
-    lines = read_table(spark, tables, "timed_lines").dropDuplicates(["line_no"])
+    lines = read_table(spark, tables, "timed_lines").distinct()
     return with_watermark(parse_timed(lines), window_ms, delay_ms)
 
 

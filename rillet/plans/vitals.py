@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import decimal_text_to_double, is_json_object
+from rillet.functions.json import decimal_text_to_double, parse_object, parsed_is_object
 from rillet.functions.render import double_text, null_text
 from rillet.functions.risk import risk_score
 from rillet.functions.time import utc_date, window_start_ts
@@ -33,13 +33,9 @@ def decode_readings(msgs: DataFrame) -> DataFrame:
     ``userid``, ``type`` (both as sent), ``value_text`` and ``value`` (a JSON
     number or numeric string as a double, else null).
     """
-    parsed = F.from_json("payload", READING_SCHEMA)
-    decoded = msgs.select(
-        *RECORD_KEY,
-        "kafka_ts",
-        "payload",
-        is_json_object(F.col("payload")).alias("is_object"),
-        parsed.alias("_p"),
+    parsed = parse_object(F.col("payload"), READING_SCHEMA)
+    decoded = msgs.select(*RECORD_KEY, "kafka_ts", "payload", parsed.alias("_p")).withColumn(
+        "is_object", parsed_is_object(F.col("_p"))
     ).select(
         *RECORD_KEY,
         "kafka_ts",

@@ -22,12 +22,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Keep one row per record key.
-
-    Copies of a record are identical, so any survivor is right.  Call this
-    after projecting the decoded columns a job needs: the shuffle then moves
-    only those columns instead of raw payloads, and Spark's partial
-    aggregation drops most copies before the exchange.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record.
+
+    Copies of a record are identical rows, and decoding them gives identical
+    rows again, so a whole-row ``distinct`` keeps exactly one per record key.
+    It plans as a hash aggregate (a key-only ``dropDuplicates`` keeps string
+    columns through ``first`` and falls back to sorting).  Call it after
+    projecting the decoded columns a job needs: the shuffle then moves only
+    those, and the map-side partial aggregate drops most copies before it.
     """
-    return df.dropDuplicates(keys or RECORD_KEY)
+    return df.distinct()
