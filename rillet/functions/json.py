@@ -35,6 +35,16 @@ def parse_object(payload: Column, schema: str) -> Column:
     return F.from_json(payload, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_parsed(df, payload: str, schema: str, name: str = "_p"):
+    """``df`` with the parsed payload as struct column ``name``, parsed once.
+
+    The parse sits behind a one-element ``explode``: filters on the parsed
+    fields cannot be pushed below a generator, so the optimizer does not copy
+    the parse into pushed-down filters and the payload is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(parse_object(F.col(payload), schema))).alias(name))
+
+
 def parsed_is_object(parsed: Column) -> Column:
     """True when :func:`parse_object` read a JSON object; False for null,
     empty, truncated, array or scalar payloads."""

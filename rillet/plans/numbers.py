@@ -15,6 +15,7 @@ from rillet.functions.time import window_end_ts, window_start_ts
 from rillet.operators.ordered import plan_buckets
 from rillet.operators.routing import connect, place_in_partitions, replicate, select_outputs, tag_outputs
 from rillet.operators.sequences import delimited_segments, group_means
+from rillet.session import materialize
 from rillet.sources.tables import read_table
 
 
@@ -91,7 +92,7 @@ def connect_two_streams(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyed_pair_averages(spark: SparkSession, tables: str, group_size: int = 2, target_rows: int = 1 << 20) -> DataFrame:
     """Per key, the truncated mean of each two consecutive values."""
-    v = _valued(spark, tables).select("pair_key", "seq", "value")
+    v = materialize(_valued(spark, tables).select("pair_key", "seq", "value"))
     buckets = plan_buckets(v, "seq", target_rows)
     out = group_means(v, ["pair_key"], "seq", "value", buckets, group_size)
     return out.select("pair_key", F.col("group_index").alias("pair_index"), "last_seq", "average")
@@ -99,13 +100,13 @@ def keyed_pair_averages(spark: SparkSession, tables: str, group_size: int = 2, t
 
 def number_segments(spark: SparkSession, tables: str, delimiter: int = 1, target_rows: int = 1 << 20) -> DataFrame:
     """Unkeyed: values buffered until the delimiter, emitted as text with a count."""
-    v = _valued(spark, tables).select("seq", "value")
+    v = materialize(_valued(spark, tables).select("seq", "value"))
     buckets = plan_buckets(v, "seq", target_rows)
     return delimited_segments(v, [], "seq", "value", F.col("value") == delimiter, buckets)
 
 
 def keyed_delimited_segments(spark: SparkSession, tables: str, delimiter: int = 1, target_rows: int = 1 << 20) -> DataFrame:
     """Delimited segments with one buffer per pair_key."""
-    v = _valued(spark, tables).select("pair_key", "seq", "value")
+    v = materialize(_valued(spark, tables).select("pair_key", "seq", "value"))
     buckets = plan_buckets(v, "seq", target_rows)
     return delimited_segments(v, ["pair_key"], "seq", "value", F.col("value") == delimiter, buckets)

@@ -14,14 +14,14 @@ from rillet.functions.render import dotted_quad, null_text
 from rillet.functions.time import window_start_ts
 from rillet.operators.ordered import plan_buckets
 from rillet.operators.state_machine import PROTOCOL_AUTOMATON, Automaton, run_automaton
-from rillet.session import ensure_utc
+from rillet.session import ensure_utc, materialize
 from rillet.sources.tables import read_table
 
 
 def machine_steps(events: DataFrame, automaton: Automaton = PROTOCOL_AUTOMATON, target_rows: int = 1 << 20) -> DataFrame:
     """Every applied event (once per event_seq, null types skipped) with the
     state it met, whether it was legal and the state after it."""
-    once = events.distinct().where(F.col("event_type").isNotNull())
+    once = materialize(events.distinct().where(F.col("event_type").isNotNull()))
     buckets = plan_buckets(once, "event_seq", target_rows)
     return run_automaton(once, ["source_address"], "event_seq", "event_type", buckets, automaton)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import split_dropping_trailing, split_regex_dropping_trailing
 from rillet.functions.time import window_end_ts, window_start_ts
 from rillet.operators.ordered import plan_buckets, prefix_aggregate
+from rillet.session import materialize
 from rillet.sources.tables import read_table
 
 # One or more characters outside ASCII letters, digits and underscore.
@@ -85,7 +86,7 @@ def list_store_rows_from(lines: DataFrame, list_key: str = "l_words", target_row
     line order, so no task holds the whole list.
     """
     per_line = lines.select("line_no", "line", F.size(split_dropping_trailing(F.col("line"), " ")).alias("_n"))
-    rev = per_line.withColumn("_rev", -F.col("line_no"))
+    rev = materialize(per_line.withColumn("_rev", -F.col("line_no")))
     buckets = plan_buckets(rev, "_rev", target_rows)
     later = prefix_aggregate(rev, [], ["_rev"], buckets, {"_after": ("sum", F.col("_n").cast("long"))})
     words = words_from(later.select("line_no", "line", "_n", "_after"))

@@ -17,6 +17,7 @@ from rillet.functions.render import utc_millis_text
 from rillet.functions.text import split_dropping_trailing
 from rillet.functions.time import window_start_ms
 from rillet.operators.ordered import plan_buckets, prefix_aggregate
+from rillet.session import materialize
 from rillet.sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def window_summaries(marked: DataFrame) -> DataFrame:
 
 def _marked(spark: SparkSession, tables: str, window_ms: int, delay_ms: int) -> DataFrame:
     lines = read_table(spark, tables, "timed_lines").distinct()
-    return with_watermark(parse_timed(lines), window_ms, delay_ms)
+    return with_watermark(materialize(parse_timed(lines)), window_ms, delay_ms)
 
 
 def keyed_event_time_windows(spark: SparkSession, tables: str, window_ms: int = 3000, delay_ms: int = 10_000) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import decimal_text_to_double, parse_object, parsed_is_object
+from rillet.functions.json import decimal_text_to_double, parsed_is_object, with_parsed
 from rillet.functions.render import double_text, null_text
 from rillet.functions.risk import risk_score
 from rillet.functions.time import utc_date, window_start_ts
 from rillet.operators.ordered import plan_buckets, prefix_aggregate
 from rillet.operators.patterns import Step, sequence_matches
-from rillet.session import ensure_utc
+from rillet.session import ensure_utc, materialize
 from rillet.sources.tables import RECORD_KEY, distinct_records, read_table
 
 READING_SCHEMA = "userid string, type string, value string"
@@ -33,10 +33,8 @@ def decode_readings(msgs: DataFrame) -> DataFrame:
     ``userid``, ``type`` (both as sent), ``value_text`` and ``value`` (a JSON
     number or numeric string as a double, else null).
     """
-    parsed = parse_object(F.col("payload"), READING_SCHEMA)
-    decoded = msgs.select(*RECORD_KEY, "kafka_ts", "payload", parsed.alias("_p")).withColumn(
-        "is_object", parsed_is_object(F.col("_p"))
-    ).select(
+    parsed = with_parsed(msgs.select(*RECORD_KEY, "kafka_ts", "payload"), "payload", READING_SCHEMA)
+    decoded = parsed.withColumn("is_object", parsed_is_object(F.col("_p"))).select(
         *RECORD_KEY,
         "kafka_ts",
         "payload",
@@ -91,6 +89,11 @@ def stroke_steps() -> list[Step]:
     ]
 
 
+def pattern_candidates(scores: DataFrame) -> DataFrame:
+    """Readings that can serve some step of the stroke pattern."""
+    return scores.where(_any_step())
+
+
 def stroke_alarm_matches(scores: DataFrame, within_seconds: float = 10.0) -> DataFrame:
     """Every stroke-risk triple per patient within the bound, with the three
     readings' keys, times and risks."""
@@ -164,7 +167,7 @@ def temperature_context_from(scores: DataFrame, alarms: DataFrame, target_rows:
         F.lit(None).cast(temps.schema["_temp"].dataType).alias("_temp"),
         "first_partition", "first_offset", "second_partition", "second_offset", "third_partition", "third_offset",
     )
-    both = temps.unionByName(marks).withColumn("_us", F.unix_micros("_ts"))
+    both = materialize(temps.unionByName(marks).withColumn("_us", F.unix_micros("_ts")))
     buckets = plan_buckets(both, "_us", target_rows)
     carried = prefix_aggregate(both, ["userid"], ["_us", "_p", "_o", "_kind"], buckets,
                                {"_latest": ("max", F.col("_temp"))}, inclusive=True)
@@ -196,20 +199,37 @@ def vital_report_lines(spark: SparkSession, tables: str) -> DataFrame:
     return report_lines_from(_scores(spark, tables))
 
 
+def _candidates(spark: SparkSession, tables: str, keep_temperatures: bool = False) -> DataFrame:
+    """Decoded readings a pattern job needs, computed once and checkpointed:
+    the pattern's three steps read them in separate branches."""
+    scores = _scores(spark, tables)
+    if keep_temperatures:
+        temps = (F.col("type") == "TEMP") & F.col("value").isNotNull()
+        return materialize(scores.where(temps | _any_step()))
+    return materialize(pattern_candidates(scores))
+
+
+def _any_step():
+    cond = None
+    for step in stroke_steps():
+        cond = step.condition if cond is None else cond | step.condition
+    return cond
+
+
 def vitals_stroke_alarms(spark: SparkSession, tables: str, within_seconds: float = 10.0) -> DataFrame:
     """Stroke-risk alarms: heart, blood pressure, heart within ten seconds."""
-    return alarms_from(_scores(spark, tables), within_seconds).select(*ALARM_COLUMNS)
+    return alarms_from(_candidates(spark, tables), within_seconds).select(*ALARM_COLUMNS)
 
 
 def alarm_temperature_context(spark: SparkSession, tables: str) -> DataFrame:
     """Each stroke-risk alarm with the latest temperature before it."""
-    scores = _scores(spark, tables)
-    return temperature_context_from(scores, alarms_from(scores))
+    needed = _candidates(spark, tables, keep_temperatures=True)
+    return temperature_context_from(needed, alarms_from(needed))
 
 
 def patient_daily_alarm_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Alarms and highest severity per patient per UTC day of the first reading."""
-    alarms = alarms_from(_scores(spark, tables))
+    alarms = alarms_from(_candidates(spark, tables))
     return alarms.groupBy("userid", utc_date(F.col("first_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("alarm_count"), F.max("severity").alias("max_severity")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "rillet", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -24,6 +24,7 @@ def local_session(app: str = "rillet", cores: str = "*", shuffle_partitions: int
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -49,12 +50,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder; only when none is set, make a local one.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  A fresh local folder is created only for local sessions such as tests.
+    is.  A fresh local folder is created only for local-mode sessions such as
+    tests; a cluster session without the setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
     existing = checkpoint_dir(spark)
     if existing:
-        spark.sparkContext.setCheckpointDir(existing)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     local = tempfile.mkdtemp(prefix="rillet-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For intermediate results a job reads several times (the steps of a
+    pattern, the passes of an ordered scan): without it every branch would
+    re-read and re-decode the input, because pushed-down filters make the
+    branches differ.  The checkpoint goes to the shared checkpoint folder, so
+    it survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,9 +17,39 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Record identity per stored table; copies of a record share it.
+TABLE_KEYS = {
+    "vital_msgs": RECORD_KEY,
+    "envelope_msgs": RECORD_KEY,
+    "app_event_msgs": RECORD_KEY,
+    "log_lines": RECORD_KEY,
+    "protocol_events": ["event_seq"],
+    "number_events": ["seq"],
+    "timed_lines": ["line_no"],
+}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read table ``name`` stored under ``base``.
+
+    A scan yields one task per file split.  When a table has fewer splits
+    than the session has cores (a small table of a few row groups), its rows
+    are hash-partitioned on the record key so that decoding uses every core;
+    that partitioning also serves the later drop of record copies, which then
+    needs no shuffle of its own.  Large tables have far more splits than cores
+    and are read as they are.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    keys = TABLE_KEYS.get(name)
+    return spread_small_input(df, keys) if keys else df
+
+
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
