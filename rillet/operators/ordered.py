@@ -37,6 +37,11 @@ class OrderBuckets:
     column: str
     origin: int
     width: int
+    top: int = 0
+
+    def span_buckets(self) -> int:
+        """How many buckets the planned order range covers."""
+        return (self.top - self.origin) // self.width + 1
 
     def bucket(self) -> Column:
         return F.floor((F.col(self.column) - F.lit(self.origin)) / F.lit(self.width)).cast("long")
@@ -54,7 +59,7 @@ def plan_buckets(df: DataFrame, order_column: str, target_rows: int = DEFAULT_TA
         return OrderBuckets(order_column, 0, 1)
     span = int(hi) - int(lo) + 1
     width = max(1, -(-span * int(target_rows) // int(n)))
-    return OrderBuckets(order_column, int(lo), width)
+    return OrderBuckets(order_column, int(lo), width, int(hi))
 
 
 _COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max}

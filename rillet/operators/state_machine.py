@@ -11,9 +11,9 @@ replayed in parallel pieces:
    state each bucket starts in (a table of one row per key and bucket);
 3. per (key, bucket), replay the bucket from that state.
 
-Steps 1 and 3 compose transitions with a vectorised doubling scan in numpy,
-so Python does O(n log n) array work per bucket and no per-event loop.  No
-task holds more than one bucket of one key.
+Steps 1 and 2 run in the JVM; step 3 composes transitions with a vectorised
+doubling scan in numpy, so Python does O(n log n) array work per bucket and
+no per-event loop.  No task holds more than one bucket of one key.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import BUCKET, OrderBuckets
@@ -102,6 +102,18 @@ def _prefix_compose(step: np.ndarray) -> np.ndarray:
     return p
 
 
+def _transition_table(nxt: np.ndarray):
+    """The next-state matrix as a literal nested array column."""
+    return F.array(*[F.array(*[F.lit(int(x)) for x in row]) for row in nxt])
+
+
+def _event_code(event: str, code: dict[str, int], unknown: int):
+    pairs = []
+    for name, c in code.items():
+        pairs += [F.lit(name), F.lit(c)]
+    return F.coalesce(F.element_at(F.create_map(*pairs), F.col(event)), F.lit(unknown))
+
+
 def run_automaton(
     events: DataFrame,
     keys: list[str],
@@ -115,6 +127,13 @@ def run_automaton(
     Returns every input row with ``state`` (the state the event met),
     ``legal`` and ``next_state`` (the state after it, which is the met state
     for an illegal event and the initial state after a reset).
+
+    Pass 1 folds each (key, bucket) into its transition vector inside the JVM
+    (a fold whose accumulator has one entry per state).  Pass 2 chains the
+    vectors of a key's buckets with a doubling scan: round j composes each
+    bucket's prefix with the one 2^j buckets earlier, so ceil(log2(buckets))
+    rounds of ``lag`` over the small bucket table give every bucket's entry
+    state.  Pass 3 replays each bucket from its entry state in numpy.
     """
     code, live, nxt, legal = automaton.tables()
     n_states = len(live)
@@ -123,46 +142,39 @@ def run_automaton(
     live_arr = np.array(live, dtype=object)
 
     staged = events.withColumn(BUCKET, buckets.bucket())
-    slim = staged.select(*keys, BUCKET, order, event)
-
-    def codes_of(frame: pd.DataFrame) -> np.ndarray:
-        return frame[event].map(code).fillna(unknown).to_numpy(dtype=np.int64)
-
-    def bucket_function(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(order, kind="stable")
-        composed = _prefix_compose(nxt[codes_of(frame)])[-1]
-        out = frame.iloc[:1][[*keys, BUCKET]].copy()
-        out["fn"] = [composed.tolist()]
-        return out
-
-    key_schema = ", ".join(f"`{k}` {dict(slim.dtypes)[k]}" for k in keys)
-    sep = ", " if keys else ""
-    functions = slim.groupBy(*keys, BUCKET).applyInPandas(
-        bucket_function, f"{key_schema}{sep}{BUCKET} bigint, fn array<int>"
+    table = _transition_table(nxt)
+    coded = staged.select(*keys, BUCKET, F.struct(F.col(order).alias("o"), _event_code(event, code, unknown).alias("c")).alias("_e"))
+    identity = F.array(*[F.lit(i) for i in range(n_states)])
+    fold = F.aggregate(
+        F.array_sort(F.collect_list("_e")),
+        identity,
+        lambda acc, e: F.transform(acc, lambda st: F.element_at(F.element_at(table, e["c"] + 1), st + 1)),
+    )
+    prefix = coded.groupBy(*keys, BUCKET).agg(fold.alias("_fn"))
+
+    n_buckets = max(1, int(buckets.span_buckets()))
+    rounds = max(0, (n_buckets - 1).bit_length())
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    for j in range(rounds):
+        earlier = F.lag("_fn", 1 << j).over(by_bucket)
+        prefix = prefix.withColumn(
+            "_fn", F.when(earlier.isNull(), F.col("_fn")).otherwise(F.transform(earlier, lambda st: F.element_at(F.col("_fn"), st + 1)))
+        )
+    entries = prefix.select(
+        *keys, BUCKET,
+        F.coalesce(F.element_at(F.lag("_fn", 1).over(by_bucket), initial + 1), F.lit(initial)).alias("entry"),
     )
-
-    def entry_states(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(BUCKET)
-        state = initial
-        entries = np.empty(len(frame), dtype=np.int64)
-        for i, fn in enumerate(frame["fn"].to_numpy()):
-            entries[i] = state
-            state = int(fn[state])
-        out = frame[[*keys, BUCKET]].copy()
-        out["entry"] = entries
-        return out
-
-    entries = functions.groupBy(*keys).applyInPandas(entry_states, f"{key_schema}{sep}{BUCKET} bigint, entry int")
 
     row_schema = staged.schema
-    out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in row_schema.fields)}, state string, legal boolean, next_state string"
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in row_schema.fields)
+    out_schema += ", state string, legal boolean, next_state string"
 
     def replay(frame: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
         if frame.empty:
             return pd.DataFrame(columns=[f.name for f in row_schema.fields] + ["state", "legal", "next_state"])
         frame = frame.sort_values(order, kind="stable").reset_index(drop=True)
         start = int(entry["entry"].iloc[0]) if len(entry) else initial
-        c = codes_of(frame)
+        c = frame[event].map(code).fillna(unknown).to_numpy(dtype=np.int64)
         after = _prefix_compose(nxt[c])[:, start]
         before = np.concatenate(([start], after[:-1]))
         frame["state"] = live_arr[before]
