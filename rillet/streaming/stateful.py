@@ -1,0 +1,202 @@
+"""Per-key state carried across micro-batches with ``applyInPandasWithState``.
+
+Within a micro-batch a key's rows arrive unsorted and in chunks, so each
+function concatenates and sorts them by the arrival order column first.  State
+lives in the query's checkpoint, so a restarted query resumes with half-built
+pairs, open segments and machine states intact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rillet.operators.state_machine import PROTOCOL_AUTOMATON, Automaton, _prefix_compose
+
+
+def _collect(chunks: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def stream_group_means(df: DataFrame, key: str, order: str, value: str, group_size: int = 2) -> DataFrame:
+    """Streaming :func:`rillet.operators.sequences.group_means`: per key, the
+    truncated mean of each ``group_size`` consecutive values.
+
+    State per key: values consumed so far and the exact sum of the open
+    group (as decimal text, so no overflow).
+    """
+    out_schema = f"`{key}` bigint, group_index bigint, last_{order} bigint, average bigint"
+    state_schema = "consumed long, open_sum string"
+
+    def step(keys, chunks, state: GroupState):
+        rows = _collect(chunks, order)
+        consumed, open_sum = (state.get if state.exists else (0, "0"))
+        if rows.empty:
+            return
+        vals = [int(v) for v in rows[value]]
+        seqs = rows[order].to_numpy()
+        out = []
+        total = int(open_sum)
+        for i, v in enumerate(vals):
+            pos = consumed + i
+            total += v
+            if pos % group_size == group_size - 1:
+                q = abs(total) // group_size
+                out.append((keys[0], pos // group_size, int(seqs[i]), q if total >= 0 else -q))
+                total = 0
+        state.update((consumed + len(vals), str(total)))
+        if out:
+            yield pd.DataFrame(out, columns=[key, "group_index", f"last_{order}", "average"])
+
+    return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_segments(df: DataFrame, key: str, order: str, value: str, delimiter: int = 1) -> DataFrame:
+    """Streaming delimited segments per key (use a constant key for one
+    unkeyed buffer).  State per key: the open segment's text and count."""
+    out_schema = f"`{key}` bigint, closing_{order} bigint, segment_text string, value_count bigint"
+    state_schema = "text string, n long"
+
+    def step(keys, chunks, state: GroupState):
+        rows = _collect(chunks, order)
+        text, n = state.get if state.exists else ("", 0)
+        if rows.empty:
+            return
+        out = []
+        for s, v in zip(rows[order].to_numpy(), rows[value].to_numpy()):
+            if int(v) == delimiter:
+                if n:
+                    out.append((keys[0], int(s), text, n))
+                text, n = "", 0
+            else:
+                text, n = text + f"{int(v)} ", n + 1
+        state.update((text, n))
+        if out:
+            yield pd.DataFrame(out, columns=[key, f"closing_{order}", "segment_text", "value_count"])
+
+    return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_automaton(
+    df: DataFrame, key: str, order: str, event: str, automaton: Automaton = PROTOCOL_AUTOMATON
+) -> DataFrame:
+    """Streaming state machine per key: every event with the state it met,
+    whether it was legal and the state after it.  State per key: the current
+    state."""
+    code, live, nxt, legal = automaton.tables()
+    unknown = nxt.shape[0] - 1
+    initial = live.index(automaton.initial)
+    live_arr = np.array(live, dtype=object)
+    fields = [f for f in df.schema.fields]
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    out_schema += ", state string, legal boolean, next_state string"
+
+    def step(keys, chunks, state: GroupState):
+        rows = _collect(chunks, order)
+        start = state.get[0] if state.exists else initial
+        if rows.empty:
+            return
+        c = rows[event].map(code).fillna(unknown).to_numpy(dtype=np.int64)
+        after = _prefix_compose(nxt[c])[:, start]
+        before = np.concatenate(([start], after[:-1]))
+        rows["state"] = live_arr[before]
+        rows["legal"] = legal[c, before]
+        rows["next_state"] = live_arr[after]
+        state.update((int(after[-1]),))
+        yield rows[[f.name for f in fields] + ["state", "legal", "next_state"]]
+
+    return df.groupBy(key).applyInPandasWithState(step, out_schema, "state int", "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_stroke_matches(readings: DataFrame, within_seconds: float = 10.0) -> DataFrame:
+    """Streaming three-step stroke pattern per patient on arrival time.
+
+    ``readings`` are scored readings with ``userid``, ``kafka_ts``,
+    ``topic_partition``, ``kafka_offset``, ``type`` and ``risk``, with a
+    watermark on ``kafka_ts`` (its delay is the accepted lateness).  State per
+    patient holds the candidate readings still young enough to start or
+    continue a match (newer than the watermark minus the bound); a match is
+    emitted once, in the micro-batch that brings its last missing reading.
+    Readings behind the watermark are dropped by Spark.
+    """
+    bound = int(within_seconds * 1_000_000)
+    cand = readings.where(
+        ((F.col("type") == "HR") & (F.col("risk") >= 1)) | ((F.col("type") == "SBP") & (F.col("risk") >= 2))
+    ).where(F.col("userid").isNotNull())
+    cand = cand.select(
+        "userid", "kafka_ts", F.unix_micros("kafka_ts").alias("us"), "topic_partition", "kafka_offset", "type", "risk"
+    )
+    out_schema = (
+        "userid string, first_partition int, first_offset bigint, second_partition int, second_offset bigint, "
+        "third_partition int, third_offset bigint, severity int, first_us bigint"
+    )
+    state_schema = "us array<bigint>, p array<int>, o array<bigint>, kind array<int>, risk array<int>"
+
+    def step(keys, chunks, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        new = pd.concat(frames, ignore_index=True)
+        if state.exists:
+            us, p, o, kind, risk = state.get
+            old = pd.DataFrame({"us": us, "topic_partition": p, "kafka_offset": o, "kind": kind, "risk": risk, "new": False})
+        else:
+            old = pd.DataFrame(columns=["us", "topic_partition", "kafka_offset", "kind", "risk", "new"])
+        new = new.assign(kind=np.where(new["type"] == "SBP", 1, np.where(new["risk"] >= 3, 2, 0)), new=True)
+        allr = pd.concat([old, new[["us", "topic_partition", "kafka_offset", "kind", "risk", "new"]]], ignore_index=True)
+        allr = allr.drop_duplicates(["topic_partition", "kafka_offset"]).sort_values(
+            ["us", "topic_partition", "kafka_offset"], kind="stable").reset_index(drop=True)
+        us_a = allr["us"].to_numpy(dtype=np.int64)
+        kind_a = allr["kind"].to_numpy(dtype=np.int64)
+        new_a = allr["new"].to_numpy(dtype=bool)
+        n = len(allr)
+        idx = np.arange(n)
+        is_first = kind_a != 1                # HR risk >= 1
+        is_second = kind_a == 1               # SBP risk >= 2
+        is_third = kind_a == 2                # HR risk >= 3
+        # rows within the bound after each row: [i+1, end_i)
+        end = np.searchsorted(us_a, us_a + bound, side="left")
+        rows = []
+        for i in idx[is_first]:
+            js = idx[i + 1:end[i]]
+            js = js[is_second[js]]
+            for j in js:
+                ks = idx[j + 1:end[i]]
+                ks = ks[is_third[ks]]
+                ks = ks[new_a[i] | new_a[j] | new_a[ks]]
+                for k in ks:
+                    rows.append((keys[0], i, j, k))
+        wm = state.getCurrentWatermarkMs() * 1000
+        keep = us_a > wm - bound
+        kept = allr[keep]
+        state.update((kept["us"].astype("int64").tolist(), kept["topic_partition"].astype("int32").tolist(),
+                      kept["kafka_offset"].astype("int64").tolist(), kept["kind"].astype("int32").tolist(),
+                      kept["risk"].astype("int32").tolist()))
+        if len(kept):
+            state.setTimeoutTimestamp(int(kept["us"].max() // 1000) + bound // 1000 + 1)
+        if rows:
+            r = np.array([x[1:] for x in rows])
+            pa, oa, ra = allr["topic_partition"].to_numpy(), allr["kafka_offset"].to_numpy(), allr["risk"].to_numpy()
+            yield pd.DataFrame({
+                "userid": keys[0],
+                "first_partition": pa[r[:, 0]].astype("int32"), "first_offset": oa[r[:, 0]].astype("int64"),
+                "second_partition": pa[r[:, 1]].astype("int32"), "second_offset": oa[r[:, 1]].astype("int64"),
+                "third_partition": pa[r[:, 2]].astype("int32"), "third_offset": oa[r[:, 2]].astype("int64"),
+                "severity": (ra[r[:, 0]] + ra[r[:, 1]] + ra[r[:, 2]]).astype("int32"),
+                "first_us": us_a[r[:, 0]],
+            })
+
+    return cand.groupBy("userid").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
