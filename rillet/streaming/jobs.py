@@ -75,7 +75,13 @@ def _vital_failures_stream(msgs: DataFrame) -> DataFrame:
 def event_time_windows(lines: DataFrame, window: str = "3 seconds", delay: str = "10 seconds") -> DataFrame:
     """Keyed event-time window summaries of ``key,epoch_ms`` lines under a
     watermark; append mode emits each window once, when the watermark passes
-    its end, and drops lines that arrive for windows already emitted."""
+    its end, and drops lines that arrive for windows already emitted.
+
+    Spark computes the watermark from the batches before the current one and
+    applies a new value from the batch after, so a line is dropped one
+    micro-batch later than the per-line rule of the batch job; with one line
+    per batch the two agree from the second batch after the watermark moves.
+    """
     parsed = parse_timed(lines).withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
     agg = parsed.groupBy("key", F.window("ts", window).alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
