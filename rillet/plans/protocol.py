@@ -75,7 +75,7 @@ def protocol_alert_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def protocol_event_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Report line per event with its address as a dotted quad."""
-    ev = read_table(spark, tables, "protocol_events").distinct()
+    ev = read_table(spark, tables, "protocol_events").select("event_seq", "source_address", "event_type").distinct()
     addr = dotted_quad(F.col("source_address"))
     return ev.select(
         "event_seq", addr.alias("address_text"),
