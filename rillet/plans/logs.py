@@ -88,10 +88,16 @@ def approx_heavy_hitter_ips(spark: SparkSession, tables: str, share: float = 0.0
 
 
 def copy_messages_from(msgs: DataFrame) -> DataFrame:
-    """Every record once, value unchanged, grouped by source partition and in
-    offset order inside it, ready for a producer that keeps that order."""
+    """Every record once, value unchanged, in (partition, offset) order.
+
+    Range partitioning on (source partition, offset) keeps each source
+    partition's records in offset order across consecutive output
+    partitions, and splits a large source partition over several tasks
+    instead of funnelling it into one.
+    """
     once = distinct_records(msgs.where(F.col("line").isNotNull()).select(*RECORD_KEY, F.col("line").alias("value")))
-    return once.repartition("topic_partition").sortWithinPartitions("topic_partition", "kafka_offset")
+    parts = once.sparkSession.sparkContext.defaultParallelism
+    return once.repartitionByRange(parts, "topic_partition", "kafka_offset").sortWithinPartitions("topic_partition", "kafka_offset")
 
 
 def topic_to_topic_copy(spark: SparkSession, tables: str) -> DataFrame:

@@ -155,7 +155,10 @@ def write_list_store(rows: DataFrame, path: str) -> None:
     """Store list elements (``list_key``, ``list_index``, ``word``) by index.
 
     Positions are computed from the whole input, so rewriting replaces the
-    same elements: a retried write never pushes a word twice.
+    same elements: a retried write never pushes a word twice.  Range
+    partitioning by (list, index) spreads one long list over several files
+    written in parallel, each in index order.
     """
-    rows.repartition("list_key").sortWithinPartitions("list_key", "list_index").write.mode("overwrite") \
-        .partitionBy("list_key").parquet(path)
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    rows.repartitionByRange(parts, "list_key", "list_index").sortWithinPartitions("list_key", "list_index") \
+        .write.mode("overwrite").partitionBy("list_key").parquet(path)
