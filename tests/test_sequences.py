@@ -179,3 +179,14 @@ def test_watermark_example_keeps_the_recorded_windows(spark, tmp_path):
     assert late == [5]
     line = timed_lines.window_summaries(marked).where("window_start_ms = 1538359881000").first()["report_line"]
     assert line == "(0001),2,2018-10-01 02:11:22,000,2018-10-01 02:11:23,000,2018-10-01 02:11:21,000,2018-10-01 02:11:24,000"
+
+
+def test_hot_key_is_cut_into_bounded_buckets(spark):
+    # one key holds a third of the rows
+    rows = [(0 if i % 3 == 0 else 1 + i % 97, i) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "k long, o long")
+    target = 500
+    buckets = plan_buckets(df, "o", target)
+    sizes = df.groupBy("k", buckets.bucket().alias("b")).count()
+    assert sizes.agg(F.max("count")).first()[0] <= target
+    assert sizes.where("k = 0").count() >= 10_000 // target
