@@ -103,3 +103,30 @@ def alert_count_rows_from(alerts: DataFrame, window_seconds: int = 60) -> DataFr
 def alert_counts_to_table(spark: SparkSession, tables: str) -> DataFrame:
     """The alert-count rows the relational sink inserts into ``alert``."""
     return alert_count_rows_from(alerts_from(_steps(spark, tables)))
+
+
+def idle_machines_from(steps: DataFrame) -> DataFrame:
+    """Addresses whose machine is left outside its start state after their
+    last event, with how long they have been idle when the data ends.
+
+    The machine never expires such addresses, so they hold state forever;
+    this lists them for a person to look at.  Idle time is measured against
+    the latest event of any address.
+    """
+    last = steps.groupBy("source_address").agg(
+        F.max_by("next_state", "event_seq").alias("final_state"),
+        F.max("event_seq").alias("last_seq"),
+        F.max_by("emitted_at", "event_seq").alias("last_emitted_at"),
+    )
+    end = steps.agg(F.max("emitted_at").alias("_end"))
+    stuck = last.where(F.col("final_state") != "Initial").join(F.broadcast(end), how="left")
+    idle = (F.unix_micros("_end") - F.unix_micros("last_emitted_at")) / F.lit(1_000_000.0)
+    return stuck.select(
+        "source_address", dotted_quad(F.col("source_address")).alias("address_text"), "final_state", "last_seq",
+        "last_emitted_at", idle.alias("idle_seconds"),
+    )
+
+
+def protocol_idle_machines(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses stuck mid-protocol at the end of the data, with idle time."""
+    return idle_machines_from(_steps(spark, tables))

@@ -57,6 +57,7 @@ SQL_FILES: dict[str, str] = {
     "current_area_mapping": "current_mapping.sql",
     "area_mapping_changes": "mapping_changes.sql",
     "protocol_event_reports": "protocol_event_lines.sql",
+    "envelope_dt_lag": "envelope_dt_lag.sql",
 }
 
 

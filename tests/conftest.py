@@ -52,7 +52,7 @@ def normalize(value, column: str = ""):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return round(value, 6)
     if column in JSON_COLUMNS and isinstance(value, str):
         try:
             return json.dumps(json.loads(value), sort_keys=True)

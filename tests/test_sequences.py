@@ -190,3 +190,12 @@ def test_hot_key_is_cut_into_bounded_buckets(spark):
     sizes = df.groupBy("k", buckets.bucket().alias("b")).count()
     assert sizes.agg(F.max("count")).first()[0] <= target
     assert sizes.where("k = 0").count() >= 10_000 // target
+
+
+def test_idle_machines_match_final_states(spark, odd):
+    finals = {r["source_address"]: r for r in protocol.protocol_final_states(spark, odd).collect()}
+    idle = {r["source_address"]: r for r in protocol.protocol_idle_machines(spark, odd).collect()}
+    assert set(idle) == {a for a, r in finals.items() if r["final_state"] != "Initial"}
+    for a, r in idle.items():
+        assert r["final_state"] == finals[a]["final_state"] and r["last_seq"] == finals[a]["last_seq"]
+        assert r["idle_seconds"] >= 0
