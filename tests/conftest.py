@@ -52,7 +52,7 @@ def normalize(value, column: str = ""):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if column in JSON_COLUMNS and isinstance(value, str):
         try:
             return json.dumps(json.loads(value), sort_keys=True)
@@ -63,6 +63,24 @@ def normalize(value, column: str = ""):
     return value
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized_rows(rows, columns):
     out = [tuple(normalize(v, c) for v, c in zip(r, columns)) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def rows_match(got, want) -> bool:
+    """Equal row lists, floats equal up to a small tolerance."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
