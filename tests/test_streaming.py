@@ -96,3 +96,59 @@ def test_stroke_alarms_stream_equals_batch(spark, odd, tmp_path):
     want = sorted(tuple(r) for r in vitals.vitals_stroke_alarms(spark, odd).select(*cols).collect())
     assert want
     assert collect(spark, "alarms_stream", cols) == want
+
+
+def resume_equals_batch(spark, odd, tmp_path, table, order, build, cols, want):
+    """Run a stream over the first half of a replayed table, stop, add the
+    rest, resume from the checkpoint, and compare everything written."""
+    src = tmp_path / "src"
+    split_table(table_path(odd, table), str(src), order, 6, upto=3)
+    schema = spark.read.parquet(table_path(odd, table)).schema
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        q = jobs.start_query(build(replay_folder(spark, str(src), schema)), ckpt, sink="parquet", path=out, available_now=True)
+        q.awaitTermination(300)
+
+    run()
+    split_table(table_path(odd, table), str(src), order, 6)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
+    assert got == sorted(want)
+
+
+def test_segments_resume_with_open_buffers(spark, odd, tmp_path):
+    cols = ["pair_key", "closing_seq", "segment_text", "value_count"]
+    want = [tuple(r) for r in numbers.keyed_delimited_segments(spark, odd).select(*cols).collect()]
+    resume_equals_batch(spark, odd, tmp_path, "number_events", "seq", jobs.segments, cols, want)
+
+
+def test_protocol_resumes_with_machine_states(spark, odd, tmp_path):
+    cols = ["event_seq", "source_address", "state", "event_type", "alert_line"]
+    want = [tuple(r) for r in protocol.protocol_state_machine_alerts(spark, odd).select(*cols).collect()]
+    resume_equals_batch(spark, odd, tmp_path, "protocol_events", "event_seq", jobs.protocol_alerts, cols, want)
+
+
+def test_stroke_alarms_resume_with_partial_matches(spark, odd, tmp_path):
+    cols = ["userid", "first_partition", "first_offset", "second_partition", "second_offset", "third_partition",
+            "third_offset", "severity"]
+    want = [tuple(r) for r in vitals.vitals_stroke_alarms(spark, odd).select(*cols).collect()]
+    resume_equals_batch(spark, odd, tmp_path, "vital_msgs", "kafka_ts",
+                        lambda s: jobs.stroke_alarm_lines(s, 10.0, lateness="7 days"), cols, want)
+
+
+def test_vitals_alarm_job_writes_lines_and_quarantine(spark, odd, tmp_path):
+    src = tmp_path / "src"
+    split_table(table_path(odd, "vital_msgs"), str(src), "kafka_ts", 3)
+    schema = spark.read.parquet(table_path(odd, "vital_msgs")).schema
+    out, bad = str(tmp_path / "alarms"), str(tmp_path / "bad")
+    queries = jobs.start_vitals_alarms(replay_folder(spark, str(src), schema), 10.0, out, bad, str(tmp_path / "ck"),
+                                       available_now=True)
+    for q in queries:
+        q.awaitTermination(300)
+    lines = sorted(r["value"] for r in spark.read.text(out).collect())
+    want = sorted(r["alarm_line"] for r in vitals.vitals_stroke_alarms(spark, odd).collect())
+    assert len(lines) <= len(want) and set(lines) <= set(want)
+    got_bad = {(r["topic_partition"], r["kafka_offset"]) for r in spark.read.parquet(bad).collect()}
+    want_bad = {(r["topic_partition"], r["kafka_offset"]) for r in vitals.vital_decode_failures(spark, odd).collect()}
+    assert got_bad == want_bad
