@@ -162,3 +162,12 @@ def write_list_store(rows: DataFrame, path: str) -> None:
     parts = rows.sparkSession.sparkContext.defaultParallelism
     rows.repartitionByRange(parts, "list_key", "list_index").sortWithinPartitions("list_key", "list_index") \
         .write.mode("overwrite").partitionBy("list_key").parquet(path)
+
+
+def alert_counts_jdbc_writer(url: str, properties: dict[str, str], query_name: str = "alert_counts"):
+    """A ``foreachBatch`` function inserting alert-count rows into ``alert``
+    once per batch (parallel batched inserts, not one statement per row)."""
+    from rillet.plans.protocol import alert_count_rows_from
+
+    append = jdbc_sink.batch_appender(url, "alert", properties, query_name)
+    return lambda alerts, epoch_id: append(alert_count_rows_from(alerts), epoch_id)
