@@ -19,6 +19,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rillet.operators.state_machine import PROTOCOL_AUTOMATON, Automaton, _prefix_compose
 
 
+def _expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ``(owner, x)`` with ``starts[owner] <= x < stops[owner]``, vectorised."""
+    lens = np.clip(stops - starts, 0, None)
+    total = int(lens.sum())
+    owner = np.repeat(np.arange(len(starts)), lens)
+    first = np.repeat(starts - np.concatenate(([0], np.cumsum(lens)[:-1])), lens)
+    return owner, first + np.arange(total)
+
+
 def _collect(chunks: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
     if not frames:
@@ -41,20 +50,22 @@ def stream_group_means(df: DataFrame, key: str, order: str, value: str, group_si
         consumed, open_sum = (state.get if state.exists else (0, "0"))
         if rows.empty:
             return
-        vals = [int(v) for v in rows[value]]
-        seqs = rows[order].to_numpy()
-        out = []
-        total = int(open_sum)
-        for i, v in enumerate(vals):
-            pos = consumed + i
-            total += v
-            if pos % group_size == group_size - 1:
-                q = abs(total) // group_size
-                out.append((keys[0], pos // group_size, int(seqs[i]), q if total >= 0 else -q))
-                total = 0
-        state.update((consumed + len(vals), str(total)))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "group_index", f"last_{order}", "average"])
+        k = len(rows)
+        # exact sums: Python ints in an object array, reduced per group
+        vals = np.concatenate(([int(open_sum)], rows[value].astype(object).to_numpy()))
+        ids = np.concatenate(([consumed // group_size], (consumed + np.arange(k)) // group_size))
+        starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+        sums = np.add.reduceat(vals, starts)
+        groups = ids[starts]
+        complete = groups < (consumed + k) // group_size
+        state.update((consumed + k, str(sums[~complete][0]) if (~complete).any() else "0"))
+        if complete.any():
+            g = groups[complete]
+            t = sums[complete]
+            last = rows[order].to_numpy()[(g + 1) * group_size - 1 - consumed]
+            avg = [(abs(x) // group_size) * (1 if x >= 0 else -1) for x in t]
+            yield pd.DataFrame({key: keys[0], "group_index": g.astype("int64"), f"last_{order}": last.astype("int64"),
+                                "average": np.array(avg, dtype="int64")})
 
     return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
@@ -70,15 +81,23 @@ def stream_segments(df: DataFrame, key: str, order: str, value: str, delimiter:
         text, n = state.get if state.exists else ("", 0)
         if rows.empty:
             return
+        delim = (rows[value] == delimiter).to_numpy()
+        seg = np.cumsum(delim) - delim            # delimiters before each row
+        vals = rows.loc[~delim]
+        pieces = (vals[value].astype("int64").astype(str) + " ").groupby(seg[~delim]).agg("".join)
+        counts = pd.Series(seg[~delim]).value_counts()
+        closers = rows.loc[delim, order].to_numpy()
         out = []
-        for s, v in zip(rows[order].to_numpy(), rows[value].to_numpy()):
-            if int(v) == delimiter:
-                if n:
-                    out.append((keys[0], int(s), text, n))
-                text, n = "", 0
-            else:
-                text, n = text + f"{int(v)} ", n + 1
-        state.update((text, n))
+        for s_id, closing in enumerate(closers):
+            body = pieces.get(s_id, "")
+            cnt = int(counts.get(s_id, 0))
+            if s_id == 0:
+                body, cnt = text + body, n + cnt
+            if cnt:
+                out.append((keys[0], int(closing), body, cnt))
+        tail_id = len(closers)
+        tail, tail_n = pieces.get(tail_id, ""), int(counts.get(tail_id, 0))
+        state.update((text + tail, n + tail_n) if tail_id == 0 else (tail, tail_n))
         if out:
             yield pd.DataFrame(out, columns=[key, f"closing_{order}", "segment_text", "value_count"])
 
@@ -167,16 +186,15 @@ def stream_stroke_matches(readings: DataFrame, within_seconds: float = 10.0) ->
         is_third = kind_a == 2                # HR risk >= 3
         # rows within the bound after each row: [i+1, end_i)
         end = np.searchsorted(us_a, us_a + bound, side="left")
-        rows = []
-        for i in idx[is_first]:
-            js = idx[i + 1:end[i]]
-            js = js[is_second[js]]
-            for j in js:
-                ks = idx[j + 1:end[i]]
-                ks = ks[is_third[ks]]
-                ks = ks[new_a[i] | new_a[j] | new_a[ks]]
-                for k in ks:
-                    rows.append((keys[0], i, j, k))
+        firsts = idx[is_first]
+        owner, second = _expand(firsts + 1, end[firsts])
+        first = firsts[owner]
+        keep = is_second[second]
+        first, second = first[keep], second[keep]
+        owner, third = _expand(second + 1, end[first])
+        first, second = first[owner], second[owner]
+        keep = is_third[third] & (new_a[first] | new_a[second] | new_a[third])
+        matches = np.stack([first[keep], second[keep], third[keep]], axis=1) if keep.any() else np.empty((0, 3), dtype=np.int64)
         wm = state.getCurrentWatermarkMs() * 1000
         keep = us_a > wm - bound
         kept = allr[keep]
@@ -185,8 +203,8 @@ def stream_stroke_matches(readings: DataFrame, within_seconds: float = 10.0) ->
                       kept["risk"].astype("int32").tolist()))
         if len(kept):
             state.setTimeoutTimestamp(int(kept["us"].max() // 1000) + bound // 1000 + 1)
-        if rows:
-            r = np.array([x[1:] for x in rows])
+        if len(matches):
+            r = matches
             pa, oa, ra = allr["topic_partition"].to_numpy(), allr["kafka_offset"].to_numpy(), allr["risk"].to_numpy()
             yield pd.DataFrame({
                 "userid": keys[0],
