@@ -37,10 +37,12 @@ class OrderBuckets:
     column: str
     origin: int
     width: int
-    top: int = 0
+    top: int | None = None
 
-    def span_buckets(self) -> int:
-        """How many buckets the planned order range covers."""
+    def span_buckets(self) -> int | None:
+        """How many buckets the planned order range covers (None if unknown)."""
+        if self.top is None:
+            return None
         return (self.top - self.origin) // self.width + 1
 
     def bucket(self) -> Column:
@@ -87,6 +89,17 @@ def prefix_aggregate(
         staged = staged.withColumn(f"_x_{name}", expr)
 
     group = keys + [BUCKET]
+    upto = 0 if inclusive else -1
+    if buckets.span_buckets() == 1:
+        # the whole order is one bucket, at most about target_rows rows:
+        # the running aggregate inside it is the answer
+        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+        out = []
+        for name, (kind, _) in aggregates.items():
+            agg = _INNER[kind](f"_x_{name}").over(whole)
+            out.append((agg if kind == "max" else F.coalesce(agg, F.lit(0))).alias(name))
+        return staged.select(*df.columns, *out)
+
     per_bucket = staged.groupBy(*group).agg(
         *[_INNER[kind](f"_x_{name}").alias(f"_b_{name}") for name, (kind, _) in aggregates.items()]
     )
@@ -96,7 +109,6 @@ def prefix_aggregate(
         *[_COMBINE[kind](f"_b_{name}").over(earlier_buckets).alias(f"_pre_{name}") for name, (kind, _) in aggregates.items()],
     )
 
-    upto = 0 if inclusive else -1
     in_bucket = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     inner = staged.select(
         "*",

@@ -142,6 +142,34 @@ def run_automaton(
     live_arr = np.array(live, dtype=object)
 
     staged = events.withColumn(BUCKET, buckets.bucket())
+    row_schema = staged.schema
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in row_schema.fields)
+    out_schema += ", state string, legal boolean, next_state string"
+
+    def replay(frame: pd.DataFrame, entry: pd.DataFrame | None = None) -> pd.DataFrame:
+        if frame.empty:
+            return pd.DataFrame(columns=[f.name for f in row_schema.fields] + ["state", "legal", "next_state"])
+        frame = frame.sort_values(order, kind="stable").reset_index(drop=True)
+        start = int(entry["entry"].iloc[0]) if entry is not None and len(entry) else initial
+        c = frame[event].map(code).fillna(unknown).to_numpy(dtype=np.int64)
+        after = _prefix_compose(nxt[c])[:, start]
+        before = np.concatenate(([start], after[:-1]))
+        frame["state"] = live_arr[before]
+        frame["legal"] = legal[c, before]
+        frame["next_state"] = live_arr[after]
+        return frame
+
+    span = buckets.span_buckets()
+    if span is None:
+        row = staged.agg(F.min(BUCKET), F.max(BUCKET)).first()
+        span = 1 if row[0] is None else int(row[1]) - int(row[0]) + 1
+    if span == 1:
+        # one bucket: every key starts from the initial state
+        def replay_from_initial(frame: pd.DataFrame) -> pd.DataFrame:
+            return replay(frame)
+
+        return staged.groupBy(*keys, BUCKET).applyInPandas(replay_from_initial, out_schema).drop(BUCKET)
+
     table = _transition_table(nxt)
     coded = staged.select(*keys, BUCKET, F.struct(F.col(order).alias("o"), _event_code(event, code, unknown).alias("c")).alias("_e"))
     identity = F.array(*[F.lit(i) for i in range(n_states)])
@@ -152,8 +180,7 @@ def run_automaton(
     )
     prefix = coded.groupBy(*keys, BUCKET).agg(fold.alias("_fn"))
 
-    n_buckets = max(1, int(buckets.span_buckets()))
-    rounds = max(0, (n_buckets - 1).bit_length())
+    rounds = max(0, (span - 1).bit_length())
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     for j in range(rounds):
         earlier = F.lag("_fn", 1 << j).over(by_bucket)
@@ -165,22 +192,5 @@ def run_automaton(
         F.coalesce(F.element_at(F.lag("_fn", 1).over(by_bucket), initial + 1), F.lit(initial)).alias("entry"),
     )
 
-    row_schema = staged.schema
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in row_schema.fields)
-    out_schema += ", state string, legal boolean, next_state string"
-
-    def replay(frame: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        if frame.empty:
-            return pd.DataFrame(columns=[f.name for f in row_schema.fields] + ["state", "legal", "next_state"])
-        frame = frame.sort_values(order, kind="stable").reset_index(drop=True)
-        start = int(entry["entry"].iloc[0]) if len(entry) else initial
-        c = frame[event].map(code).fillna(unknown).to_numpy(dtype=np.int64)
-        after = _prefix_compose(nxt[c])[:, start]
-        before = np.concatenate(([start], after[:-1]))
-        frame["state"] = live_arr[before]
-        frame["legal"] = legal[c, before]
-        frame["next_state"] = live_arr[after]
-        return frame
-
     replayed = staged.groupBy(*keys, BUCKET).cogroup(entries.groupBy(*keys, BUCKET)).applyInPandas(replay, out_schema)
     return replayed.drop(BUCKET)
