@@ -118,9 +118,9 @@ def idle_machines_from(steps: DataFrame) -> DataFrame:
         F.max("event_seq").alias("last_seq"),
         F.max_by("emitted_at", "event_seq").alias("last_emitted_at"),
     )
-    end = steps.agg(F.max("emitted_at").alias("_end"))
-    stuck = last.where(F.col("final_state") != "Initial").join(F.broadcast(end), how="left")
-    idle = (F.unix_micros("_end") - F.unix_micros("last_emitted_at")) / F.lit(1_000_000.0)
+    end_us = steps.agg(F.max(F.unix_micros("emitted_at"))).first()[0]
+    stuck = last.where(F.col("final_state") != "Initial")
+    idle = (F.lit(end_us).cast("long") - F.unix_micros("last_emitted_at")) / F.lit(1_000_000.0)
     return stuck.select(
         "source_address", dotted_quad(F.col("source_address")).alias("address_text"), "final_state", "last_seq",
         "last_emitted_at", idle.alias("idle_seconds"),
