@@ -119,3 +119,15 @@ def test_write_counted_lines(spark, odd, tmp_path):
     lines = spark.read.parquet(f"{odd}/text_lines.parquet")
     n = text.write_counted_lines(lines, str(tmp_path / "out"))
     assert n == lines.count() == spark.read.text(str(tmp_path / "out")).count()
+
+
+def test_hash_snapshot_source_reads_the_mapping(spark, tmp_path):
+    from rillet.plans.envelopes import invert_mapping
+    from rillet.sources.hash_snapshot import read_mapping
+
+    path = tmp_path / "areas.json"
+    path.write_text('{"AREA_US": "US", "AREA_AR": "PK,KW,SA", "AREA_IN": "IN", "AREA_HH": "TW,HK"}')
+    inv = {(r["country"], r["area"]) for r in invert_mapping(read_mapping(spark, str(path))).collect()}
+    assert inv == {("US", "AREA_US"), ("PK", "AREA_AR"), ("KW", "AREA_AR"), ("SA", "AREA_AR"), ("IN", "AREA_IN"),
+                   ("TW", "AREA_HH"), ("HK", "AREA_HH")}
+    assert read_mapping(spark, str(tmp_path / "missing.json")).count() == 0
