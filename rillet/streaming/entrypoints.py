@@ -171,3 +171,47 @@ def alert_counts_jdbc_writer(url: str, properties: dict[str, str], query_name: s
 
     append = jdbc_sink.batch_appender(url, "alert", properties, query_name)
     return lambda alerts, epoch_id: append(alert_count_rows_from(alerts), epoch_id)
+
+
+def dropped_late_rows(query) -> int:
+    """Rows a watermarked query has dropped as late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(n or 0)
+    return total
+
+
+def app_events_router(ok_writer: Callable[[DataFrame, int], None], quarantine: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function decoding app events: ``ok`` rows go to
+    ``ok_writer``, malformed and incomplete ones to ``quarantine``."""
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        decoded = app_events.decode_app_events_from(batch).persist()
+        try:
+            ok_writer(decoded.where(F.col("status") == "ok"), epoch_id)
+            quarantine(decoded.where(F.col("status") != "ok").select(*RECORD_KEY, "status"), epoch_id)
+        finally:
+            decoded.unpersist()
+
+    return run
+
+
+def app_docs_indexer(client_factory, bulk_size: int = 1000):
+    """A ``foreachBatch`` function indexing app event documents under ids
+    derived from partition and offset only."""
+    index = batch_indexer("doc_id", ["appId", "projectId", "timestamp", "value"], client_factory, bulk_size)
+
+    def run(ok_events: DataFrame, epoch_id: int) -> None:
+        docs = app_events.search_docs_from(ok_events)
+        index(docs.withColumn("doc_id", F.concat_ws("-", F.col("topic_partition").cast("string"),
+                                                    F.col("kafka_offset").cast("string"))), epoch_id)
+
+    return run
+
+
+def write_placed(df: DataFrame, path: str) -> None:
+    """Write a frame placed with ``place_in_partitions``: output partition n
+    becomes file part-0000n, so the placement survives on disk."""
+    df.write.mode("overwrite").parquet(path)

@@ -48,3 +48,18 @@ def test_connect_maps_each_side(spark):
 def test_union_keeps_duplicates_across_inputs(spark):
     a = spark.createDataFrame([(1,), (2,)], "value long")
     assert a.unionByName(a).agg(F.sum("value")).first()[0] == 6
+
+
+def test_parity_placement_is_written_per_file(spark, odd, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from rillet.streaming.entrypoints import write_placed
+
+    write_placed(numbers.parity_partitioning(spark, odd), str(tmp_path / "out"))
+    for name in os.listdir(tmp_path / "out"):
+        if name.startswith("part-"):
+            part = int(name.split("-")[1])
+            ids = set(pq.read_table(str(tmp_path / "out" / name)).column("partition_id").to_pylist())
+            assert ids <= {part}

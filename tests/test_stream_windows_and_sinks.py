@@ -131,3 +131,36 @@ def test_hash_snapshot_source_reads_the_mapping(spark, tmp_path):
     assert inv == {("US", "AREA_US"), ("PK", "AREA_AR"), ("KW", "AREA_AR"), ("SA", "AREA_AR"), ("IN", "AREA_IN"),
                    ("TW", "AREA_HH"), ("HK", "AREA_HH")}
     assert read_mapping(spark, str(tmp_path / "missing.json")).count() == 0
+
+
+def test_app_events_router_and_indexer(spark, odd, tmp_path):
+    from rillet.plans import app_events
+    from rillet.streaming.entrypoints import app_docs_indexer, app_events_router
+
+    ok_counts, bad_counts = [], []
+    indexer = app_docs_indexer(lambda: FolderIndex(str(tmp_path / "idx")), bulk_size=50)
+
+    def ok_writer(df, epoch):
+        ok_counts.append(df.count())
+        indexer(df, epoch)
+
+    run = app_events_router(ok_writer, lambda df, epoch: bad_counts.append(df.count()))
+    run(spark.read.parquet(f"{odd}/app_event_msgs.parquet"), 0)
+    decoded = app_events.decode_app_events(spark, odd)
+    assert ok_counts == [decoded.where("status = 'ok'").count()]
+    assert bad_counts == [decoded.where("status <> 'ok'").count()]
+    docs = FolderIndex(str(tmp_path / "idx")).read()
+    assert len(docs) == app_events.app_events_search_docs(spark, odd).count()
+
+
+def test_late_rows_are_counted(spark, tmp_path):
+    from rillet.streaming.entrypoints import dropped_late_rows
+
+    schema = pa.schema([("line_no", pa.int64()), ("line", pa.string())])
+    batches = [[{"line_no": 0, "line": "a,1538359894000"}], [{"line_no": 1, "line": "b,1538359894000"}],
+               [{"line_no": 2, "line": "a,1538359881000"}]]
+    write_parts(str(tmp_path / "in"), batches, schema)
+    stream = replay_folder(spark, str(tmp_path / "in"), spark.createDataFrame([], "line_no long, line string").schema)
+    q = jobs.start_query(jobs.event_time_windows(stream), str(tmp_path / "ck"), name="late", available_now=True)
+    q.awaitTermination(300)
+    assert dropped_late_rows(q) == 1
