@@ -45,7 +45,7 @@ def name_lookup_misses(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def attach_side_set(spark: SparkSession, tables: str, max_side_rows: int = 100_000) -> DataFrame:
+def attach_side_set(spark: SparkSession, tables: str, max_side_rows: int = 10_000) -> DataFrame:
     """Every request with the sorted side set of line numbers."""
     nums = sorted(r[0] for r in collect_small(read_table(spark, tables, "side_lines").select("line_no"), max_side_rows))
     side = F.array(*[F.lit(int(n)) for n in nums]).cast("array<int>")
@@ -56,7 +56,7 @@ def attach_side_set(spark: SparkSession, tables: str, max_side_rows: int = 100_0
     )
 
 
-def attach_side_file(spark: SparkSession, tables: str, max_side_rows: int = 100_000) -> DataFrame:
+def attach_side_file(spark: SparkSession, tables: str, max_side_rows: int = 10_000) -> DataFrame:
     """Every request with the side file's lines, in file order."""
     rows = collect_small(read_table(spark, tables, "side_lines").select("line_no", "line"), max_side_rows)
     lines = [r["line"] for r in sorted(rows, key=lambda r: r["line_no"])]
