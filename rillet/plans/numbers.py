@@ -19,7 +19,7 @@ from rillet.session import materialize
 from rillet.sources.tables import read_table
 
 
-def numbers_once(spark: SparkSession, tables: str, columns: tuple[str, ...] = ("source_name", "pair_key", "value", "arrived_at")) -> DataFrame:
+def _numbers_once(spark: SparkSession, tables: str, columns: tuple[str, ...] = ("source_name", "pair_key", "value", "arrived_at")) -> DataFrame:
     """One row per ``seq`` with the given columns.
 
     Copies share ``seq`` and are identical, so projecting first and then
@@ -29,7 +29,7 @@ def numbers_once(spark: SparkSession, tables: str, columns: tuple[str, ...] = ("
 
 
 def _valued(spark: SparkSession, tables: str, columns: tuple[str, ...]) -> DataFrame:
-    return numbers_once(spark, tables, columns).where(F.col("value").isNotNull())
+    return _numbers_once(spark, tables, columns).where(F.col("value").isNotNull())
 
 
 def _is_even(value):
@@ -63,7 +63,7 @@ def keyed_incremental_window_sums(spark: SparkSession, tables: str, size_seconds
 
 def even_odd_split(spark: SparkSession, tables: str, selected: tuple[str, ...] = ("even",)) -> DataFrame:
     """Numbers tagged ``even``/``odd`` and filtered to the selected outputs."""
-    v = numbers_once(spark, tables, ("value",))
+    v = _numbers_once(spark, tables, ("value",))
     tagged = tag_outputs(v, [("even", _is_even(F.col("value"))), ("odd", F.pmod(F.col("value"), F.lit(2)) == 1)])
     return select_outputs(tagged, list(selected)).select("seq", "value", "tags")
 
@@ -87,7 +87,7 @@ def union_window_sums(spark: SparkSession, tables: str, size_seconds: int = 2) -
 
 def connect_two_streams(spark: SparkSession, tables: str) -> DataFrame:
     """Left numbers plus ten and right numbers as ``string_<n>``, merged."""
-    v = numbers_once(spark, tables, ("source_name", "value"))
+    v = _numbers_once(spark, tables, ("source_name", "value"))
     left = v.where(F.col("source_name") == "left").select("seq", (F.col("value") + 10).alias("out_long"))
     right = v.where(F.col("source_name") == "right").select(
         "seq", F.concat(F.lit("string_"), F.col("value").cast("string")).alias("out_text")
