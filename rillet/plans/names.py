@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.render import null_text
-from rillet.operators.lookups import broadcast_if_small, collect_small
+from rillet.operators.lookups import collect_small, lookup
 from rillet.sources.tables import read_table
 
 
@@ -23,8 +23,7 @@ def ages_by_name(people: DataFrame) -> DataFrame:
 def lookup_ages(requests: DataFrame, people: DataFrame) -> DataFrame:
     """Every request with the age of its exact name (null on a miss); the
     people table is shipped to every task once, after a size check."""
-    dim = broadcast_if_small(ages_by_name(people))
-    return requests.join(dim, "name", "left")
+    return lookup(requests, ages_by_name(people), "name")
 
 
 def name_age_lookup(spark: SparkSession, tables: str) -> DataFrame:
