@@ -138,3 +138,34 @@ def ordinal_within_key(
 ) -> DataFrame:
     """0-based position of each row within its key, in ``order``."""
     return prefix_aggregate(df, keys, order, buckets, {name: ("count", F.lit(1))})
+
+
+def next_within_key(
+    df: DataFrame, keys: list[str], order: list[str], buckets: OrderBuckets, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same key in ``order``
+    (null for a key's last row), like ``lead`` over ``partitionBy(keys)``
+    but without sorting a whole key in one task.
+
+    Inside a bucket the next row comes from ``lead``; a bucket's last row
+    takes the first row of the key's next non-empty bucket, found with a
+    ``lead`` over the small per-bucket table.
+    """
+    staged = df.withColumn(BUCKET, buckets.bucket())
+    group = keys + [BUCKET]
+    first_key = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    firsts = staged.groupBy(*group).agg(F.min(first_key).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    following = firsts.select(*[F.col(c).alias(f"_k_{c}") for c in group],
+                              F.lead("_first").over(by_bucket)["_v"].alias("_next_bucket_first"))
+    in_bucket = Window.partitionBy(*group).orderBy(*order)
+    inner = staged.withColumn("_lead", F.lead(value).over(in_bucket)).withColumn(
+        "_last", F.row_number().over(in_bucket.orderBy(*[F.col(c).desc() for c in order])) == 1
+    )
+    cond = None
+    for c in group:
+        term = inner[c].eqNullSafe(following[f"_k_{c}"])
+        cond = term if cond is None else cond & term
+    joined = inner.join(following, cond, "inner")
+    nxt = F.when(F.col("_last"), F.col("_next_bucket_first")).otherwise(F.col("_lead"))
+    return joined.select(*df.columns, nxt.alias(name))

@@ -130,3 +130,25 @@ def idle_machines_from(steps: DataFrame) -> DataFrame:
 def protocol_idle_machines(spark: SparkSession, tables: str) -> DataFrame:
     """Addresses stuck mid-protocol at the end of the data, with idle time."""
     return idle_machines_from(_steps(spark, tables))
+
+
+def state_durations_from(steps: DataFrame, target_rows: int = 1 << 20) -> DataFrame:
+    """Per address and state: how many stays and how many seconds in total
+    the machine spent in the state, from the event that put it there to the
+    address's next event.  A stay still open at the end is not counted."""
+    from rillet.operators.ordered import next_within_key
+
+    slim = materialize(steps.select("source_address", "event_seq", "emitted_at", "next_state"))
+    buckets = plan_buckets(slim, "event_seq", target_rows)
+    with_next = next_within_key(slim, ["source_address"], ["event_seq"], buckets, "emitted_at", "_next_at")
+    stays = with_next.where(F.col("_next_at").isNotNull()).withColumn(
+        "_seconds", (F.unix_micros("_next_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
+    )
+    return stays.groupBy("source_address", F.col("next_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("_seconds").alias("total_seconds")
+    )
+
+
+def protocol_state_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Time each address's machine spent in each state between events."""
+    return state_durations_from(_steps(spark, tables))

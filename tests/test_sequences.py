@@ -199,3 +199,45 @@ def test_idle_machines_match_final_states(spark, odd):
     for a, r in idle.items():
         assert r["final_state"] == finals[a]["final_state"] and r["last_seq"] == finals[a]["last_seq"]
         assert r["idle_seconds"] >= 0
+
+
+def test_next_within_key_matches_lead(spark):
+    from rillet.operators.ordered import next_within_key
+
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), i * 2, rng.randrange(1000)) for i in range(1200)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = {r["o"]: r["nxt"] for r in next_within_key(df, ["k"], ["o"], plan_buckets(df, "o", 13), "v", "nxt").collect()}
+    last = {}
+    want = {}
+    for k, o, v in rows:
+        if k in last:
+            want[last[k]] = v
+        last[k] = o
+        want[o] = None
+    assert got == {o: want[o] for o in want}
+
+
+def test_state_durations_match_model(spark, odd):
+    import pyarrow.parquet as pq_
+
+    t = pq_.read_table(table_path(odd, "protocol_events")).to_pylist()
+    once = {}
+    for r in t:
+        once.setdefault(r["event_seq"], r)
+    events = sorted((r["event_seq"], r["source_address"], r["event_type"], r["emitted_at"]) for r in once.values()
+                    if r["event_type"] is not None)
+    machine = brute_machine([(s, k, e) for s, k, e, _ in events])
+    want, prev = {}, {}
+    for s, k, e, at in events:
+        if k in prev:
+            ps, pat = prev[k]
+            key = (k, machine[ps][2])
+            n, tot = want.get(key, (0, 0.0))
+            want[key] = (n + 1, tot + (at - pat).total_seconds())
+        prev[k] = (s, at)
+    got = {(r["source_address"], r["state"]): (r["stays"], r["total_seconds"])
+           for r in protocol.protocol_state_durations(spark, odd).collect()}
+    assert set(got) == set(want)
+    for key, (n, tot) in want.items():
+        assert got[key][0] == n and abs(got[key][1] - tot) < 1e-3
