@@ -53,18 +53,27 @@ def risk_scores_from(msgs: DataFrame) -> DataFrame:
     return d.withColumn("risk", risk_score(F.col("type"), F.col("value")))
 
 
-def decode_failures_from(msgs: DataFrame) -> DataFrame:
-    """Records that cannot become a reading, each with the first failing reason."""
-    d = decode_readings(msgs)
-    reason = (
+def failure_reason():
+    """The first reason a decoded record cannot become a reading (null if it can)."""
+    return (
         F.when(~F.col("is_object"), "not_json")
         .when(F.col("userid").isNull(), "no_userid")
         .when(F.col("type").isNull(), "no_type")
         .when(F.col("value_text").isNull(), "no_value")
         .when(F.col("value").isNull(), "bad_value")
     )
-    failed = d.select(*RECORD_KEY, reason.alias("reason"), "payload").where(F.col("reason").isNotNull())
-    return distinct_records(failed)
+
+
+def failed_records(msgs: DataFrame) -> DataFrame:
+    """Records that cannot become a reading, with reason, payload and time
+    (copies not yet dropped)."""
+    d = decode_readings(msgs)
+    return d.select(*RECORD_KEY, "kafka_ts", failure_reason().alias("reason"), "payload").where(F.col("reason").isNotNull())
+
+
+def decode_failures_from(msgs: DataFrame) -> DataFrame:
+    """Records that cannot become a reading, each once with the first failing reason."""
+    return distinct_records(failed_records(msgs).drop("kafka_ts"))
 
 
 def report_lines_from(scores: DataFrame) -> DataFrame:

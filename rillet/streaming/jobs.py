@@ -60,16 +60,9 @@ def start_vitals_alarms(msgs: DataFrame, within_seconds: float, out_path: str, q
     return q1, q2
 
 
-def _vital_failures_stream(msgs: DataFrame) -> DataFrame:
-    d = vitals.decode_readings(msgs)
-    reason = (
-        F.when(~F.col("is_object"), "not_json")
-        .when(F.col("userid").isNull(), "no_userid")
-        .when(F.col("type").isNull(), "no_type")
-        .when(F.col("value_text").isNull(), "no_value")
-        .when(F.col("value").isNull(), "bad_value")
-    )
-    return d.select(*RECORD_KEY, reason.alias("reason"), "payload").where(F.col("reason").isNotNull())
+def _vital_failures_stream(msgs: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    bad = vitals.failed_records(msgs).withWatermark("kafka_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return bad.drop("kafka_ts")
 
 
 def event_time_windows(lines: DataFrame, window: str = "3 seconds", delay: str = "10 seconds") -> DataFrame:
