@@ -258,3 +258,66 @@ def test_log_line_parsing_cases(spark):
     assert got[6] == (None, None, "null_line")
     tab = {r["kafka_offset"]: (r["ip"], r["info"]) for r in logs.parse_lines(df, "\t").collect()}
     assert tab[0] == ("10.20.30.40", "test")
+
+
+def test_daily_alarm_counts_follow_the_alarms(spark, odd):
+    scores = {(r["topic_partition"], r["kafka_offset"]): r["kafka_ts"] for r in vitals.vital_risk_scores(spark, odd).collect()}
+    want = defaultdict(lambda: [0, 0])
+    for a in vitals.vitals_stroke_alarms(spark, odd).collect():
+        day = scores[(a["first_partition"], a["first_offset"])].date()
+        w = want[(a["userid"], day)]
+        w[0] += 1
+        w[1] = max(w[1], a["severity"])
+    got = {(r["userid"], r["day"]): [r["alarm_count"], r["max_severity"]] for r in vitals.patient_daily_alarm_counts(spark, odd).collect()}
+    assert got == dict(want)
+
+
+def test_envelope_item_aggregates_match_model(spark, odd):
+    model = envelope_model(odd)
+    ts = {(r["topic_partition"], r["kafka_offset"]): r["kafka_ts"] for r in rows(odd, "envelope_msgs")}
+    levels, scores = Counter(), defaultdict(list)
+    for (p, o, pos), (cc, area, item_json) in model.items():
+        item = json.loads(item_json)
+        t = ts[(p, o)]
+        obj = item if isinstance(item, dict) else {}
+        level = obj.get("level") if isinstance(obj.get("level"), str) else None
+        typ = obj.get("type") if isinstance(obj.get("type"), str) else None
+        score = obj.get("score") if isinstance(obj.get("score"), (int, float)) and not isinstance(obj.get("score"), bool) else None
+        levels[(t.replace(minute=0, second=0, microsecond=0, tzinfo=None), area, level)] += 1
+        scores[(t.date(), area, typ)].append(score)
+    got = {(r["window_start"], r["area"], r["level"]): r["item_count"]
+           for r in envelopes.envelope_items_per_area_window(spark, odd).collect()}
+    assert got == dict(levels)
+    got = {(r["day"], r["area"], r["type"]): (r["item_count"], r["scored_count"], r["mean_score"])
+           for r in envelopes.envelope_score_by_area(spark, odd).collect()}
+    assert set(got) == set(scores)
+    for k, vals in scores.items():
+        present = [v for v in vals if v is not None]
+        n, scored, mean = got[k]
+        assert (n, scored) == (len(vals), len(present))
+        assert (mean is None) if not present else abs(mean - sum(present) / len(present)) < 1e-9
+
+
+def test_alert_window_counts_follow_the_alerts(spark, odd):
+    from rillet.plans import protocol
+
+    emitted = {}
+    for r in rows(odd, "protocol_events"):
+        emitted[r["event_seq"]] = r["emitted_at"]
+    want = Counter()
+    for a in protocol.protocol_state_machine_alerts(spark, odd).collect():
+        t = emitted[a["event_seq"]].replace(second=0, microsecond=0, tzinfo=None)
+        want[(t, a["state"], a["event_type"])] += 1
+    got = {(r["window_start"], r["state"], r["event_type"]): r["alert_count"]
+           for r in protocol.protocol_alert_window_counts(spark, odd).collect()}
+    assert got == dict(want)
+
+
+def test_table_rows_are_the_ok_events(spark, odd):
+    from rillet.plans import app_events
+
+    ok = [r for r in app_events.decode_app_events(spark, odd).collect() if r["status"] == "ok"]
+    got = sorted(((r["appid"], r["projectid"], r["timestamp"], normalize(r["value"], "value"))
+                  for r in app_events.app_events_to_table(spark, odd).collect()), key=str)
+    want = sorted(((r["app_id"], r["proj_id"], r["received_ms"], normalize(r["value_json"], "value")) for r in ok), key=str)
+    assert got == want
