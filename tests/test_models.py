@@ -321,3 +321,13 @@ def test_table_rows_are_the_ok_events(spark, odd):
                   for r in app_events.app_events_to_table(spark, odd).collect()), key=str)
     want = sorted(((r["app_id"], r["proj_id"], r["received_ms"], normalize(r["value_json"], "value")) for r in ok), key=str)
     assert got == want
+
+
+def test_alert_count_rows_add_up(spark, odd):
+    from rillet.plans import protocol
+
+    rows_ = protocol.alert_counts_to_table(spark, odd).collect()
+    assert rows_
+    for r in rows_:
+        assert r["initial_alerts"] + r["opening_alerts"] + r["middle_alerts"] + r["closing_alerts"] == r["total"]
+    assert sum(r["total"] for r in rows_) == protocol.protocol_state_machine_alerts(spark, odd).count()
