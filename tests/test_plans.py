@@ -46,3 +46,21 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = numbers.even_number_window_sums(spark, sf001)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan parquet" in line]
     assert scans and all("source_name" not in line and "pair_key" not in line for line in scans)
+
+
+def test_automaton_passes_entry_states_without_a_join(spark):
+    """Groups must stay whole in front of the Python replay: entry states are
+    unioned in as marker rows, because a repartition above a join can be
+    folded into the join's shuffle and then read locally by adaptive
+    execution, which splits groups."""
+    from pyspark.sql import functions as F
+
+    from rillet.operators.ordered import plan_buckets
+    from rillet.operators.state_machine import run_automaton
+
+    df = spark.range(5000).select(F.col("id").alias("seq"), (F.col("id") % 7).cast("int").alias("k"),
+                                  F.lit("a").alias("ev"))
+    out = run_automaton(df, ["k"], "seq", "ev", plan_buckets(df, "seq", 100))
+    plan = plan_text(out)
+    assert "Join" not in plan
+    assert "MapInPandas" in plan

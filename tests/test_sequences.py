@@ -241,3 +241,17 @@ def test_state_durations_match_model(spark, odd):
     assert set(got) == set(want)
     for key, (n, tot) in want.items():
         assert got[key][0] == n and abs(got[key][1] - tot) < 1e-3
+
+
+def test_machine_across_small_arrow_batches(spark):
+    """Groups that span Arrow batch boundaries carry their state across them."""
+    rng = random.Random(17)
+    rows = [(seq * 2, 1 if rng.random() < 0.5 else rng.randrange(2, 6), rng.choice(list("abcdefgX"))) for seq in range(800)]
+    want = brute_machine(rows)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for target in (3, 50, 10_000):
+            assert machine_rows(spark, rows, target) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
