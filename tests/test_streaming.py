@@ -152,3 +152,25 @@ def test_vitals_alarm_job_writes_lines_and_quarantine(spark, odd, tmp_path):
     got_bad = {(r["topic_partition"], r["kafka_offset"]) for r in spark.read.parquet(bad).collect()}
     want_bad = {(r["topic_partition"], r["kafka_offset"]) for r in vitals.vital_decode_failures(spark, odd).collect()}
     assert got_bad == want_bad
+
+
+def test_enrichment_stream_publishes_what_the_batch_job_computes(spark, odd, tmp_path):
+    from rillet.plans import envelopes
+    from rillet.sinks.files import write_batch_table
+
+    src = tmp_path / "envelopes"
+    split_table(table_path(odd, "envelope_msgs"), str(src), "kafka_ts", 3)
+    schema = spark.read.parquet(table_path(odd, "envelope_msgs")).schema
+    cache = jobs.MappingCache(lambda: spark.read.parquet(table_path(odd, "area_snapshots")), refresh_seconds=60)
+    out, bad = str(tmp_path / "items"), str(tmp_path / "bad")
+    writer = jobs.enrich_batch_writer(cache, lambda df, e: write_batch_table(df, out, e), lambda df, e: write_batch_table(df, bad, e))
+    q = (replay_folder(spark, str(src), schema).writeStream.foreachBatch(writer)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    cols = ["topic_partition", "kafka_offset", "pos", "country_code", "area", "item_json"]
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).distinct().collect())
+    want = sorted(tuple(r) for r in envelopes.clean_enrich_envelopes(spark, odd).select(*cols).collect())
+    assert got == want
+    got_bad = {(r[0], r[1]) for r in spark.read.parquet(bad).select("topic_partition", "kafka_offset").collect()}
+    want_bad = {(r[0], r[1]) for r in envelopes.envelope_decode_failures(spark, odd).select("topic_partition", "kafka_offset").collect()}
+    assert got_bad == want_bad
