@@ -293,3 +293,30 @@ def approx_vital_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_
     return r.groupBy("type", utc_date(F.col("kafka_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("reading_count"), q.alias("_q")
     ).select("type", "day", "reading_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def missed_rounds_from(scores: DataFrame, gap_seconds: float = 60.0, target_rows: int = 1 << 20) -> DataFrame:
+    """Per patient and reading type, each gap between consecutive readings
+    (in arrival order) longer than ``gap_seconds``: the reading before the
+    gap, the one after it, and the gap length.  Long gaps point at missed
+    measurement rounds or a device that stopped sending.
+
+    The next reading of the same patient and type comes from the bucketed
+    next-row operator, so a patient with a huge history is not one task.
+    """
+    from rillet.operators.ordered import next_within_key
+
+    r = materialize(scores.where(F.col("type").isin(*VITAL_TYPES) & F.col("value").isNotNull() & F.col("userid").isNotNull())
+                    .select("userid", "type", "kafka_ts", "topic_partition", "kafka_offset")
+                    .withColumn("_us", F.unix_micros("kafka_ts")))
+    buckets = plan_buckets(r, "_us", target_rows)
+    nxt = next_within_key(r, ["userid", "type"], ["_us", "topic_partition", "kafka_offset"], buckets, "kafka_ts", "next_ts")
+    gap = (F.unix_micros("next_ts") - F.col("_us")) / F.lit(1_000_000.0)
+    return nxt.where(gap > F.lit(gap_seconds)).select(
+        "userid", "type", F.col("kafka_ts").alias("last_ts"), "next_ts", gap.alias("gap_seconds")
+    )
+
+
+def vital_missed_rounds(spark: SparkSession, tables: str, gap_seconds: float = 60.0) -> DataFrame:
+    """Gaps longer than a round interval between a patient's readings of one type."""
+    return missed_rounds_from(_scores(spark, tables), gap_seconds)

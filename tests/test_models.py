@@ -331,3 +331,19 @@ def test_alert_count_rows_add_up(spark, odd):
     for r in rows_:
         assert r["initial_alerts"] + r["opening_alerts"] + r["middle_alerts"] + r["closing_alerts"] == r["total"]
     assert sum(r["total"] for r in rows_) == protocol.protocol_state_machine_alerts(spark, odd).count()
+
+
+def test_missed_rounds_match_model(spark, odd):
+    readings = defaultdict(list)
+    for r in vitals.vital_risk_scores(spark, odd).collect():
+        if r["type"] in ("HR", "SBP", "TEMP") and r["value"] is not None and r["userid"] is not None:
+            readings[(r["userid"], r["type"])].append((r["kafka_ts"], r["topic_partition"], r["kafka_offset"]))
+    want = set()
+    for (u, t), xs in readings.items():
+        xs.sort()
+        for a, b in zip(xs, xs[1:]):
+            g = (b[0] - a[0]).total_seconds()
+            if g > 60:
+                want.add((u, t, a[0], b[0]))
+    got = {(r["userid"], r["type"], r["last_ts"], r["next_ts"]) for r in vitals.vital_missed_rounds(spark, odd).collect()}
+    assert want and got == want
