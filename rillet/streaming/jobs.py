@@ -202,3 +202,23 @@ def log_index_batch_writer(index: Callable[[DataFrame, int], None], quarantine:
         index(docs, epoch_id)
 
     return run
+
+
+def start_counted_lines(lines: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                        trigger_seconds: float | None = None):
+    """Write every line to a text folder while counting rows in every task;
+    each micro-batch reports its count as the observed metric ``rows``."""
+    counted_lines = lines.select("line").observe("rows", F.count(F.lit(1)).alias("rows"))
+    w = counted_lines.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def observed_rows(query) -> int:
+    """Rows counted by :func:`start_counted_lines` over the query's recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics if hasattr(progress, "observedMetrics") else progress.get("observedMetrics", {})
+        row = metrics.get("rows") if metrics else None
+        if row is not None:
+            total += int(row["rows"] if not isinstance(row, int) else row)
+    return total
