@@ -58,6 +58,11 @@ SQL_FILES: dict[str, str] = {
     "area_mapping_changes": "mapping_changes.sql",
     "protocol_event_reports": "protocol_event_lines.sql",
     "envelope_dt_lag": "envelope_dt_lag.sql",
+    "protocol_state_machine_alerts": "protocol_alerts.sql",
+    "protocol_final_states": "protocol_final_states.sql",
+    "protocol_transition_counts": "protocol_transitions.sql",
+    "protocol_alert_window_counts": "protocol_alert_minutes.sql",
+    "patient_daily_alarm_counts": "daily_alarm_counts.sql",
 }
 
 
