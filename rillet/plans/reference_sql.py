@@ -63,6 +63,9 @@ SQL_FILES: dict[str, str] = {
     "protocol_transition_counts": "protocol_transitions.sql",
     "protocol_alert_window_counts": "protocol_alert_minutes.sql",
     "patient_daily_alarm_counts": "daily_alarm_counts.sql",
+    "unmatched_countries": "unmatched_countries.sql",
+    "envelope_items_per_area_window": "items_per_area_hour.sql",
+    "envelope_score_by_area": "scores_per_area_day.sql",
 }
 
 
