@@ -66,6 +66,16 @@ SQL_FILES: dict[str, str] = {
     "unmatched_countries": "unmatched_countries.sql",
     "envelope_items_per_area_window": "items_per_area_hour.sql",
     "envelope_score_by_area": "scores_per_area_day.sql",
+    "app_events_to_table": "app_table_rows.sql",
+    "attach_side_set": "side_set_rows.sql",
+    "attach_side_file": "side_file_rows.sql",
+    "words_to_list_store": "list_store_rows.sql",
+    "regex_word_tokens": "regex_tokens.sql",
+    "protocol_idle_machines": "protocol_idle.sql",
+    "protocol_state_durations": "protocol_durations.sql",
+    "alert_counts_to_table": "alert_count_rows.sql",
+    "vital_missed_rounds": "missed_rounds.sql",
+    "clean_enrich_envelopes": "clean_items.sql",
 }
 
 
