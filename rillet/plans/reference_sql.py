@@ -76,6 +76,8 @@ SQL_FILES: dict[str, str] = {
     "alert_counts_to_table": "alert_count_rows.sql",
     "vital_missed_rounds": "missed_rounds.sql",
     "clean_enrich_envelopes": "clean_items.sql",
+    "envelope_decode_failures": "envelope_failures.sql",
+    "alarm_temperature_context": "alarm_temperatures.sql",
 }
 
 
