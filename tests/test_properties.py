@@ -63,3 +63,25 @@ def test_segments_match_model(spark, vals, target):
         else:
             buf.setdefault(k, []).append(v)
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=1, max_size=60), st.integers(1, 8))
+def test_next_row_and_running_max_match_model(spark, vals, target):
+    from rillet.operators.ordered import next_within_key, prefix_aggregate
+
+    rows = [(k, i * 3, v) for i, (k, v) in enumerate(vals)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    b = plan_buckets(df, "o", target)
+    nxt = {r["o"]: r["n"] for r in next_within_key(df, ["k"], ["o"], b, "v", "n").collect()}
+    run = {r["o"]: r["m"] for r in prefix_aggregate(df, ["k"], ["o"], b, {"m": ("max", F.col("v"))}, inclusive=True).collect()}
+    want_next, want_max, last, best = {}, {}, {}, {}
+    for k, o, v in rows:
+        if k in last:
+            want_next[last[k]] = v
+        want_next[o] = None
+        last[k] = o
+        best[k] = max(best.get(k, v), v)
+        want_max[o] = best[k]
+    assert nxt == want_next
+    assert run == want_max
