@@ -25,7 +25,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_ROWS = 2000
-LANDING_ROWS = 10
+LANDING_ROWS = 14
 _SURE = 1e-9
 
 
@@ -85,6 +85,9 @@ def _settle(rows: DataFrame, blocks: DataFrame | None) -> DataFrame:
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["words", "draw", "doc_id", "text_hash"], ascending=False, kind="stable").reset_index(drop=True)
+        # documents of all sizes come last, so that the ways to land reach any sum
+        last_rows = np.unique(np.linspace(0, len(group) - 1, LANDING_ROWS).astype(int))
+        group = pd.concat([group.drop(index=last_rows), group.loc[last_rows]], ignore_index=True)
         rng = np.random.default_rng(abs(int(group.draw.iloc[0])))
         size, chance = group.words.to_numpy(float), group.chance.to_numpy(float)
         out = flight(size, chance, rng, LANDING_ROWS)
