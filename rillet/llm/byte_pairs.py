@@ -1,25 +1,26 @@
 """Byte-level byte-pair encoding as a tree reduction.
 
-A text is cut by a split pattern, and each piece is encoded on its own: halves
-first, then joined.  Joining re-encodes a window around the seam and widens it
-until the window's outermost tokens come out unchanged.  That is enough: a
-token sequence is the encoding of its bytes exactly if every two neighbouring
-tokens are the encoding of theirs, and then all neighbours, inside the window,
-outside it and across its edges, are.  Decoding joins bytes, in any grouping.
+A text is encoded in halves, recursively, and neighbours are joined.  Cutting a
+text changes the tokens near the cut only: no piece of the split pattern has
+white space after another character, so a piece always ends where white space
+follows one, whatever stands further left or right.  Joining widens a window
+from the seam to the nearest such place on either side, encodes it anew and
+keeps all tokens outside.  Blocks at the leaves are encoded by tiktoken.
+Decoding joins the bytes of halves.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -29,108 +30,52 @@ from rillet.sources.tables import table_path
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that the rank file was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 16
-CACHED_PIECES = 400_000
-
-
-def merge(data: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
-    """Encode by the definition: merge the lowest-ranked pair, leftmost first, until none is left."""
-    if len(data) > 64:
-        return _merge_long(data, ranks)
-    rank, none = ranks.get, len(ranks) << 8
-    parts = [data[i : i + 1] for i in range(len(data))]
-    pairs = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
-    while pairs and (least := min(pairs)) < none:
-        at = pairs.index(least)
-        parts[at] += parts.pop(at + 1)
-        del pairs[at]
-        if at < len(pairs):
-            pairs[at] = rank(parts[at] + parts[at + 1], none)
-        if at:
-            pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
-    return tuple(parts)
-
-
-def _merge_long(data: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
-    """The same with a heap of pairs, for windows too long to search again for each merge."""
-    n = len(data)
-    end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at i
-    heap = [(ranks[data[i : i + 2]], i, i + 2) for i in range(n - 1) if data[i : i + 2] in ranks]
-    heapq.heapify(heap)
-    alive = [True] * n
-    while heap:
-        _, at, stop = heapq.heappop(heap)
-        middle = end[at] if alive[at] else n
-        if middle >= n or end[middle] != stop:
-            continue
-        alive[middle] = False
-        end[at] = stop
-        if stop < n:
-            before[stop] = at
-            if (rank := ranks.get(data[at : end[stop]])) is not None:
-                heapq.heappush(heap, (rank, at, end[stop]))
-        if (left := before[at]) >= 0 and (rank := ranks.get(data[left:stop])) is not None:
-            heapq.heappush(heap, (rank, left, stop))
-    return tuple(data[i : end[i]] for i in range(n) if alive[i])
+LEAF_CHARS = 2048
+LEAF_TOKENS = 4096
+# Only characters that are white space to Python and to the split pattern alike.
+_PIECE_END = re.compile(r"(?<=[!-~])(?=[ \n])")
 
 
-class BytePairs:
-    """Encoder and decoder for one vocabulary; keeps the pieces met last."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pieces = regex.compile(pattern).findall
-        self.merged = lru_cache(CACHED_PIECES // 8)(lambda data: merge(data, ranks))
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def join(self, left: tuple[bytes, ...], right: tuple[bytes, ...]) -> tuple[bytes, ...]:
-        """The encoding of two encoded neighbours taken together."""
-        width = 1
-        while True:
-            a, b = left[-width:], right[:width]
-            data = b"".join(a + b)
-            window = self.merged(data) if len(data) <= 2 * LEAF_BYTES else merge(data, self.ranks)
-            if (len(a) == len(left) or window[0] == a[0]) and (len(b) == len(right) or window[-1] == b[-1]):
-                return left[: len(left) - len(a)] + window + right[len(b) :]
-            width *= 2
-
-    def reduce(self, data: bytes) -> tuple[bytes, ...]:
-        if len(data) <= LEAF_BYTES:
-            return self.merged(data)
-        half = len(data) // 2
-        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
-
-    def piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = (whole,) if whole is not None else tuple(map(self.ranks.__getitem__, self.reduce(data)))
-        if len(self.known) >= CACHED_PIECES:
-            self.known.clear()
-        if len(piece) <= 64:
-            self.known[piece] = ids
-        return ids
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """Ranks from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.known.get
-        for piece in self.pieces(text):
-            out.extend(known(piece) or self.piece(piece))
-        return out
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+class BytePairs:
+    """Encoder and decoder for one vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.block = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def join(self, left: str, left_ids: list[int], right: str, right_ids: list[int]) -> list[int]:
+        """The encoding of ``left + right`` from the encodings of both."""
+        encode = self.block.encode_ordinary
+        width, start = 64, 0
+        while not start and width < 2 * len(left):
+            ends = [m.start() for m in _PIECE_END.finditer(left, max(0, len(left) - width))]
+            start, width = ends[-1] if ends else 0, 2 * width
+        end = _PIECE_END.search(right)
+        stop = end.start() if end else len(right)
+        before = len(left_ids) - len(encode(left[start:]))
+        return left_ids[:before] + encode(left[start:] + right[:stop]) + right_ids[len(encode(right[:stop])) :]
 
+    def encode(self, text: str) -> list[int]:
+        if len(text) <= LEAF_CHARS or not _PIECE_END.search(text):
+            return self.block.encode_ordinary(text)
+        left, right = text[: len(text) // 2], text[len(text) // 2 :]
+        return self.join(left, self.encode(left), right, self.encode(right))
 
-def parse_ranks(content: bytes) -> dict[bytes, int]:
-    """Ranks from lines of a base64 token and its rank."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if rank}
+    def decode(self, ids: list[int]) -> bytes:
+        if len(ids) <= LEAF_TOKENS:
+            return self.block.decode_bytes(ids)
+        half = len(ids) // 2
+        return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
 @lru_cache(2)
-def _coder(content: bytes, pattern: str) -> BytePairs:
+def _coder(vocabulary: bytes) -> BytePairs:
     """One coder for each Python worker, kept across its tasks."""
-    return BytePairs(parse_ranks(content), pattern)
+    return BytePairs(parse_ranks(vocabulary))
 
 
 def read_vocabulary(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
@@ -139,14 +84,14 @@ def read_vocabulary(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return file.read()
 
 
-def encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
+def encoder(vocabulary: bytes):
     """Column function: token ids of a text; none for a null or empty one."""
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(vocabulary, pattern)
+        coder = _coder(vocabulary)
         for texts in batches:
-            yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts])
+            yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts], dtype=object)
 
     return encode
 
@@ -156,9 +101,9 @@ def decoder(vocabulary: bytes):
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(vocabulary, SPLIT_PATTERN)
+        coder = _coder(vocabulary)
         for rows in batches:
-            yield pd.Series([coder.decode(ids.tolist()) for ids in rows])
+            yield pd.Series([coder.decode(ids.tolist()) for ids in rows], dtype=object)
 
     return decode
 

@@ -18,16 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     task in the aggregate, and the joins can be split by key.
     """
     links = materialize(links.where("a != b").select("a", "b").distinct())
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = ends.withColumn("component", F.col("node"))
+    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        step = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("at"), F.least("a", "b").alias("to")))
-        further = step.select(F.col("at").alias("to"), F.col("to").alias("root"))
-        jump = materialize(step.join(further, "to").select("at", "root"))
-        labels = materialize(
-            labels.join(jump, labels["component"] == jump["at"], "left").select("node", F.coalesce("root", "component").alias("component"))
-        )
+        step = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("at"), F.least("a", "b").alias("to"))
+        jump = materialize(step.join(step.toDF("to", "root"), "to").select("at", "root"))
+        labels = labels.join(jump.toDF("component", "root"), "component", "left").select("node", F.coalesce("root", "component").alias("component"))
         redrawn = links.join(jump.toDF("a", "ra"), "a").join(jump.toDF("b", "rb"), "b")
         links = materialize(redrawn.where("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
-    return labels
+    return materialize(labels)

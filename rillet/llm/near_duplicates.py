@@ -8,7 +8,7 @@ bands of hashes.  Documents that share a key are candidates.
 Copies with equal sets are one class and are compared once.  Within a key's
 documents no pairs are listed: each is compared with a pivot, and links merge
 documents into groups.  Keys whose documents are still in several groups get
-new pivots until a pass finds no further link.  Every link is confirmed on the
+a few other pivots until a pass finds no further link.  Every link is confirmed on the
 full sets.
 """
 
@@ -29,6 +29,7 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
+PIVOTS = 4  # drawn anew from each key's documents in each pass
 PERCENT = 80
 SHINGLE_WORDS = 5
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,34 +96,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return loaded.where(similar("set_a", "set_b")).select("a", "b")
 
 
+def _hop(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after each joined the smallest one that a link leads it to."""
+    met = links.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b")
+    into = met.groupBy(F.greatest("ga", "gb").alias("component")).agg(F.min(F.least("ga", "gb")).alias("into"))
+    return groups.join(into, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+
+
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Link the nodes that share a key; ``node`` and ``component`` of those with a link."""
     central = members.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("pivot"))
-    pairs = members.join(central, "key").groupBy("node").agg(F.max("pivot").alias("pivot"))
-    pairs = materialize(pairs.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a != b"))
-    tested = pairs
+    pairs = members.join(central, "key").select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a != b").distinct()
+    tested = pairs = materialize(pairs)
     links = materialize(_confirmed(pairs, sets, percent))
-    groups = connected_components(links)
+    solved = connected_components(links)
+    nodes = members.select("node").distinct()
+    groups = materialize(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
     turn = 0
     while True:
         turn += 1
         sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-        grouped = groups.join(sizes, "component")
-        now = members.join(grouped, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-        )
-        pivots = now.groupBy("key").agg(
-            F.max(F.struct(F.xxhash64("key", "node", F.lit(turn)).alias("draw"), F.col("node").alias("pivot"), F.col("component").alias("other"), F.col("size").alias("other_size"))).alias("p"),
-            F.min("component").alias("least"), F.max("component").alias("most"),
-        ).where("least != most").select("key", "p.*")
-        pairs = now.join(pivots, "key").where("component != other and size <= other_size")
-        pairs = pairs.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
+        now = members.select("key", "node").join(groups.join(sizes, "component"), "node")
+        draws = [F.max(F.struct(F.xxhash64("key", "node", F.lit(PIVOTS * turn + i)), "node", "component", "size")) for i in range(PIVOTS)]
+        pivots = now.groupBy("key").agg(F.array(*draws).alias("pivots"), F.min("component").alias("least"), F.max("component").alias("most"))
+        asked = now.join(pivots.where("least != most").select("key", "pivots"), "key").select(F.col("node").alias("a"), F.explode(F.filter(
+            "pivots", lambda p: (p["component"] != F.col("component")) & (p["size"] >= F.col("size"))
+        )["node"]).alias("b"))
+        pairs = materialize(asked.distinct().join(tested, ["a", "b"], "left_anti"))
         found = materialize(_confirmed(pairs, sets, percent))
         if found.isEmpty():
-            return groups
+            return solved if turn == 1 else connected_components(links)
         tested, links = tested.union(pairs), links.union(found)
-        groups = connected_components(links)
+        groups = materialize(_hop(groups, found))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
