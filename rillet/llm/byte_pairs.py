@@ -23,7 +23,6 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rillet.sources.tables import table_path
 
@@ -32,6 +31,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 2048
 LEAF_TOKENS = 4096
+BATCH_ROWS = 500  # encoded at a time, to bound a worker's memory
 # Only characters that are white space to Python and to the split pattern alike.
 _PIECE_END = re.compile(r"(?<=[!-~])(?=[ \n])")
 
@@ -91,7 +91,8 @@ def encoder(vocabulary: bytes):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = _coder(vocabulary)
         for texts in batches:
-            yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts], dtype=object)
+            for at in range(0, len(texts), BATCH_ROWS):
+                yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts[at : at + BATCH_ROWS]], dtype=object)
 
     return encode
 
@@ -108,10 +109,26 @@ def decoder(vocabulary: bytes):
     return decode
 
 
-@F.pandas_udf(StringType())
-def ids_digest(rows: pd.Series) -> pd.Series:
-    """SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-    return rows.map(lambda ids: hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest())
+def round_trip(vocabulary: bytes):
+    """Column function: encode a text, decode the ids, and describe both.
+
+    Gives the number of ids, the SHA-256 of the ids written as little-endian
+    unsigned 32-bit integers, and that of the decoded bytes.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = _coder(vocabulary)
+
+        def one(text: str | None) -> tuple[int, str, str]:
+            ids = coder.encode(text or "")
+            written = np.array(ids, "<u4").tobytes()
+            return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
+
+        for texts in batches:
+            yield pd.DataFrame(map(one, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return describe
 
 
 def encode_documents(documents: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -126,10 +143,4 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """
     vocabulary = read_vocabulary()
     documents = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    encoded = encode_documents(documents, vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(decoder(vocabulary)("token_ids"), 256).alias("decoded_sha256"),
-    )
+    return documents.select("doc_id", round_trip(vocabulary)("text").alias("tokens")).select("doc_id", "tokens.*")

@@ -8,7 +8,7 @@ bands of hashes.  Documents that share a key are candidates.
 Copies with equal sets are one class and are compared once.  Within a key's
 documents no pairs are listed: each is compared with a pivot, and links merge
 documents into groups.  Keys whose documents are still in several groups get
-a few other pivots until a pass finds no further link.  Every link is confirmed on the
+other pivots, drawn by hash, until a pass finds no further link.  Every link is confirmed on the
 full sets.
 """
 
@@ -29,7 +29,6 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
-PIVOTS = 4  # drawn anew from each key's documents in each pass
 PERCENT = 80
 SHINGLE_WORDS = 5
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,11 +116,10 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         turn += 1
         sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
         now = members.select("key", "node").join(groups.join(sizes, "component"), "node")
-        draws = [F.max(F.struct(F.xxhash64("key", "node", F.lit(PIVOTS * turn + i)), "node", "component", "size")) for i in range(PIVOTS)]
-        pivots = now.groupBy("key").agg(F.array(*draws).alias("pivots"), F.min("component").alias("least"), F.max("component").alias("most"))
-        asked = now.join(pivots.where("least != most").select("key", "pivots"), "key").select(F.col("node").alias("a"), F.explode(F.filter(
-            "pivots", lambda p: (p["component"] != F.col("component")) & (p["size"] >= F.col("size"))
-        )["node"]).alias("b"))
+        drawn = F.max(F.struct(F.xxhash64("key", "node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("most")))
+        pivots = now.groupBy("key").agg(drawn.alias("p"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+        asked = now.join(pivots.where("least != greatest").select("key", "p.*"), "key").where("component != other and size <= most")
+        asked = asked.select(F.col("node").alias("a"), "b")
         pairs = materialize(asked.distinct().join(tested, ["a", "b"], "left_anti"))
         found = materialize(_confirmed(pairs, sets, percent))
         if found.isEmpty():
