@@ -26,7 +26,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 KEEP_FROM = 0.5
 BUCKETS = 1 << 12  # for character trigrams, and again for words and word pairs
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 
 
 def repeated_words(hashes: np.ndarray, width: int = WINDOW_WORDS) -> int:
@@ -80,13 +80,14 @@ class RuleModel:
 
 def _descend(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, steps: int, rate: float) -> np.ndarray:
     """Logistic regression by accelerated gradient descent; the last weight is the intercept."""
-    weight = weight / weight.sum()
-    x = np.concatenate([x, np.ones((len(x), 1), x.dtype)], axis=1)
-    beta = ahead = np.zeros(x.shape[1])
+    # all in the type of x: numpy would otherwise copy x to a wider one in each step
+    y, weight = y.astype(x.dtype), (weight / weight.sum()).astype(x.dtype)
+    beta = ahead = np.zeros(x.shape[1] + 1, x.dtype)
     for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - rate * (((p - y) * weight) @ x + ridge * ahead)
-        ahead = new + step / (step + 3) * (new - beta)
+        p = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30)))
+        off = (p - y) * weight
+        new = ahead - x.dtype.type(rate) * (np.append(off @ x, off.sum()) + x.dtype.type(ridge) * ahead)
+        ahead = new + x.dtype.type(step / (step + 3)) * (new - beta)
         beta = new
     return beta
 
@@ -106,7 +107,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     rows = sample.select("doc_id", "quality", "weight", packed("text").alias("x")).toPandas().sort_values("doc_id")
     if rows.quality.nunique() < 2:
         return RuleModel(np.zeros(2 * BUCKETS, np.float32), intercept=10.0)
-    x = np.frombuffer(b"".join(rows.x), np.float32).reshape(len(rows), -1)
+    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(len(rows), -1)
     y, weight = rows.quality.to_numpy(float), rows.weight.to_numpy(float)
     calibrates = np.arange(len(rows)) % 3 == 0
     if len(set(y[calibrates])) < 2 or len(set(y[~calibrates])) < 2:

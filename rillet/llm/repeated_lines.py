@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import materialize
 from rillet.sources.tables import table_path
 
 WINDOW_LINES = 3
@@ -18,7 +19,7 @@ WINDOW_LINES = 3
 def _windows(texts: DataFrame) -> DataFrame:
     """Each window's hash, document, place among the document's windows, and line numbers."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), (F.regexp_count(line, F.lit(r"\S")) > 0).alias("said")
+        i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), line.rlike(r"\S").alias("said")
     ))
     said = texts.select("doc_id", "text_hash", F.filter(lines, lambda x: x["said"]).alias("said"))
     windows = F.transform(F.sequence(F.lit(0), F.size("said") - WINDOW_LINES), lambda at: F.struct(
@@ -43,7 +44,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
     texts = keyed.select("doc_id", F.col("_text_hash").alias("text_hash"), "text")
     place = F.struct("doc_id", "text_hash", "at")
-    windows = _windows(texts)
+    windows = materialize(_windows(texts))
     firsts = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last or (first is null) != (last is null)")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     later = windows.join(firsts, "hash").where(~(same_text & (F.col("at") < F.col("first.at") + WINDOW_LINES)))
