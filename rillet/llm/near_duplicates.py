@@ -8,8 +8,10 @@ bands of hashes.  Documents that share a key are candidates.
 Copies with equal sets are one class and are compared once.  Within a key's
 documents no pairs are listed: each is compared with a pivot, and links merge
 documents into groups.  Keys whose documents are still in several groups get
-other pivots, drawn by hash, until a pass finds no further link.  Every link is confirmed on the
-full sets.
+other pivots, drawn by hash, in further passes.  Two documents that are alike
+share a quarter of the keys, so they meet directly or through others with near
+certainty; ``PASSES``, like ``BANDS``, sets how near.  Every link is confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
+PASSES = 3  # after the first, over keys that hold several groups
 PERCENT = 80
 SHINGLE_WORDS = 5
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,9 +114,7 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     solved = connected_components(links)
     nodes = members.select("node").distinct()
     groups = materialize(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
-    turn = 0
-    while True:
-        turn += 1
+    for turn in range(PASSES):
         sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
         now = members.select("key", "node").join(groups.join(sizes, "component"), "node")
         drawn = F.max(F.struct(F.xxhash64("key", "node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("most")))
@@ -123,9 +124,10 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = materialize(asked.distinct().join(tested, ["a", "b"], "left_anti"))
         found = materialize(_confirmed(pairs, sets, percent))
         if found.isEmpty():
-            return solved if turn == 1 else connected_components(links)
+            break
         tested, links = tested.union(pairs), links.union(found)
         groups = materialize(_hop(groups, found))
+    return connected_components(links) if turn else solved
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
