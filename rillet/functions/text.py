@@ -22,7 +22,7 @@ def split_dropping_trailing(text: Column, delimiter: str) -> Column:
     stays in codegen; a non-empty text made only of delimiters gives ``[]``.
     """
     lit_pat = re.escape(delimiter)
-    stripped = F.regexp_replace(text, f"(?:{lit_pat})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{lit_pat})+\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -43,4 +43,4 @@ def split_regex_dropping_trailing(text: Column, pattern: str) -> Column:
 
 def strip_control(text: Column) -> Column:
     """Strip leading and trailing characters U+0000 to U+0020 (Java's ``trim``)."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

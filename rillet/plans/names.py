@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.render import null_text
-from rillet.operators.lookups import collect_small, lookup
+from rillet.operators.lookups import lookup
 from rillet.sources.tables import read_table
 
 
@@ -44,24 +44,23 @@ def name_lookup_misses(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def attach_side_set(spark: SparkSession, tables: str, max_side_rows: int = 10_000) -> DataFrame:
-    """Every request with the sorted side set of line numbers."""
-    nums = sorted(r[0] for r in collect_small(read_table(spark, tables, "side_lines").select("line_no"), max_side_rows))
-    side = F.array(*[F.lit(int(n)) for n in nums]).cast("array<int>")
-    req = read_table(spark, tables, "name_requests")
-    return req.select(
-        "request_id", side.alias("side_set"),
-        F.concat(null_text(F.col("name")), F.lit(": ["), F.array_join(side.cast("array<string>"), ", "), F.lit("]")).alias("line"),
+def attach_side_set(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request with the sorted side set of line numbers.
+
+    The whole set is part of each result row, so it is broadcast as one row.
+    """
+    side = read_table(spark, tables, "side_lines").agg(F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("side_set"))
+    return read_table(spark, tables, "name_requests").crossJoin(F.broadcast(side)).select(
+        "request_id", "side_set",
+        F.concat(null_text(F.col("name")), F.lit(": ["), F.array_join(F.col("side_set").cast("array<string>"), ", "), F.lit("]")).alias("line"),
     )
 
 
-def attach_side_file(spark: SparkSession, tables: str, max_side_rows: int = 10_000) -> DataFrame:
+def attach_side_file(spark: SparkSession, tables: str) -> DataFrame:
     """Every request with the side file's lines, in file order."""
-    rows = collect_small(read_table(spark, tables, "side_lines").select("line_no", "line"), max_side_rows)
-    lines = [r["line"] for r in sorted(rows, key=lambda r: r["line_no"])]
-    side = F.array(*[F.lit(s) for s in lines]).cast("array<string>")
-    req = read_table(spark, tables, "name_requests")
-    return req.select(
-        "request_id", side.alias("side_text"),
-        F.concat(null_text(F.col("name")), F.lit("["), F.array_join(side, ", "), F.lit("]")).alias("line"),
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    side = read_table(spark, tables, "side_lines").agg(F.transform(ordered, lambda r: r["line"]).alias("side_text"))
+    return read_table(spark, tables, "name_requests").crossJoin(F.broadcast(side)).select(
+        "request_id", "side_text",
+        F.concat(null_text(F.col("name")), F.lit("["), F.array_join("side_text", ", "), F.lit("]")).alias("line"),
     )

@@ -20,21 +20,23 @@ from rillet.operators.ordered import plan_buckets, prefix_aggregate
 from rillet.session import materialize
 from rillet.sources.tables import read_table
 
+MAX_MS = 9_000_000_000_000_000  # a timestamp holds about 9.2e18 microseconds
+
 
 def parse_timed(lines: DataFrame) -> DataFrame:
     """Well-formed lines with ``key`` (text, leading zeros kept) and ``ts_ms``.
 
     A line needs at least two comma-separated fields, the second a whole
-    decimal number without spaces.
+    decimal number without spaces that a timestamp can hold.
     """
     fields = split_dropping_trailing(F.col("line"), ",")
     ts_text = F.get(fields, 1)
     parsed = lines.select(
         "line_no",
         F.get(fields, 0).alias("key"),
-        F.when((F.size(fields) >= 2) & ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("bigint")).alias("ts_ms"),
+        F.when((F.size(fields) >= 2) & ts_text.rlike(r"\A-?[0-9]+\z"), ts_text.try_cast("bigint")).alias("ts_ms"),
     )
-    return parsed.where(F.col("ts_ms").isNotNull())
+    return parsed.where(F.col("ts_ms").between(-MAX_MS, MAX_MS))
 
 
 def with_watermark(parsed: DataFrame, window_ms: int, delay_ms: int, target_rows: int = 1 << 20) -> DataFrame:

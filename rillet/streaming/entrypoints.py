@@ -69,10 +69,12 @@ def run_log_indexing(spark: SparkSession, bootstrap: str, topic: str, index_fold
 def run_topic_copy(spark: SparkSession, bootstrap: str, source_topic: str, target_topic: str, checkpoint: str,
                    starting_offsets: str = "latest"):
     """Every message of a topic copied unchanged to another, keyless, with a
-    stable source id header; checkpoints every 10 s."""
+    stable source id header; checkpoints every 10 s.
+
+    The checkpoint holds the offsets read, so each record is read once.
+    """
     lines = read_topic(spark, bootstrap, source_topic, "line", starting_offsets)
-    once = lines.where(F.col("line").isNotNull()).withWatermark("kafka_ts", "1 hour").dropDuplicatesWithinWatermark(RECORD_KEY)
-    msgs = kafka_sink.to_messages(once, F.col("line"), kafka_sink.stable_id(F.col("topic_partition"), F.col("kafka_offset")))
+    msgs = kafka_sink.to_messages(lines.where(F.col("line").isNotNull()), F.col("line"), kafka_sink.stable_id(F.col("topic_partition"), F.col("kafka_offset")))
     return kafka_sink.publish_stream(msgs, bootstrap, target_topic, checkpoint, trigger_seconds=10.0)
 
 

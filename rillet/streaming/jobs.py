@@ -2,8 +2,7 @@
 folder), a checkpoint folder and a sink, and starts a query.
 
 All jobs decode with the same column expressions as the batch jobs.  Record
-copies are dropped with ``dropDuplicatesWithinWatermark`` so that dedup state
-stays bounded, and every query resumes from its checkpoint after a stop.
+copies are dropped by their key (see :func:`each_once`), and every query resumes from its checkpoint after a stop.
 """
 
 from __future__ import annotations
@@ -29,15 +28,30 @@ def _trigger(writer, seconds: float | None, available_now: bool):
     return writer.trigger(processingTime=f"{seconds} seconds") if seconds else writer
 
 
-def stream_scores(msgs: DataFrame, lateness: str = "1 minute") -> DataFrame:
+def each_once(records: DataFrame, keys: list[str], time: str, lateness: str | None = None) -> DataFrame:
+    """A stream without repeated records.
+
+    By default every key is remembered, so that no record is lost however late
+    it is.  With ``lateness`` keys older than that are forgotten, which bounds
+    the state, and records that arrive later still are dropped.
+    """
+    if lateness is None:
+        return records.dropDuplicates(keys)
+    return records.withWatermark(time, lateness).dropDuplicatesWithinWatermark(keys)
+
+
+def stream_scores(msgs: DataFrame, lateness: str | None = None) -> DataFrame:
     """Scored readings of a vital topic stream, each record once."""
     d = vitals.decode_readings(msgs).where("is_object").select(*RECORD_KEY, "kafka_ts", "userid", "type", "value")
-    d = d.withWatermark("kafka_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    d = each_once(d, RECORD_KEY, "kafka_ts", lateness)
     return d.withColumn("risk", risk_score(F.col("type"), F.col("value")))
 
 
-def stroke_alarm_lines(msgs: DataFrame, within_seconds: float = 10.0, lateness: str = "1 minute") -> DataFrame:
-    """Alarm rows and lines from a vital topic stream (arrival time as event time)."""
+def stroke_alarm_lines(msgs: DataFrame, within_seconds: float = 10.0, lateness: str = "7 days") -> DataFrame:
+    """Alarm rows and lines from a vital topic stream (arrival time as event time).
+
+    Partial matches are kept for ``lateness``; readings that come later are dropped.
+    """
     m = stream_stroke_matches(stream_scores(msgs, lateness), within_seconds)
     return m.withColumn(
         "alarm_line",
@@ -47,21 +61,21 @@ def stroke_alarm_lines(msgs: DataFrame, within_seconds: float = 10.0, lateness:
 
 
 def start_vitals_alarms(msgs: DataFrame, within_seconds: float, out_path: str, quarantine_path: str, checkpoint: str,
-                        trigger_seconds: float = 1.0, available_now: bool = False):
+                        trigger_seconds: float = 1.0, available_now: bool = False, lateness: str = "7 days"):
     """Alarm lines to a text folder, undecodable records to their own table;
     checkpointed every ``trigger_seconds`` (partial matches live in state)."""
-    alarms = stroke_alarm_lines(msgs, within_seconds)
+    alarms = stroke_alarm_lines(msgs, within_seconds, lateness)
     q1 = _trigger(alarms.select(F.col("alarm_line").alias("value")).writeStream.format("text")
                   .option("path", out_path).option("checkpointLocation", f"{checkpoint}/alarms"),
                   trigger_seconds, available_now).start()
-    bad = _vital_failures_stream(msgs)
+    bad = _vital_failures_stream(msgs, lateness)
     q2 = _trigger(bad.writeStream.format("parquet").option("path", quarantine_path)
                   .option("checkpointLocation", f"{checkpoint}/quarantine"), trigger_seconds, available_now).start()
     return q1, q2
 
 
-def _vital_failures_stream(msgs: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    bad = vitals.failed_records(msgs).withWatermark("kafka_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+def _vital_failures_stream(msgs: DataFrame, lateness: str | None = None) -> DataFrame:
+    bad = each_once(vitals.failed_records(msgs), RECORD_KEY, "kafka_ts", lateness)
     return bad.drop("kafka_ts")
 
 
@@ -75,7 +89,7 @@ def event_time_windows(lines: DataFrame, window: str = "3 seconds", delay: str =
     micro-batch later than the per-line rule of the batch job; with one line
     per batch the two agree from the second batch after the watermark moves.
     """
-    parsed = parse_timed(lines).withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
+    parsed = parse_timed(lines.dropDuplicates(["line_no"])).withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
     agg = parsed.groupBy("key", F.window("ts", window).alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
     )
@@ -99,9 +113,9 @@ def word_counts(lines: DataFrame, window: str = "2 seconds", delay: str = "0 sec
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "word_count")
 
 
-def numbers_once(numbers: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def numbers_once(numbers: DataFrame, lateness: str | None = None) -> DataFrame:
     """A number stream with record copies (same ``seq``) dropped."""
-    return numbers.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["seq"])
+    return each_once(numbers, ["seq"], "arrived_at", lateness)
 
 
 def pair_averages(numbers: DataFrame, group_size: int = 2) -> DataFrame:
@@ -123,7 +137,7 @@ def protocol_alerts(events: DataFrame) -> DataFrame:
     """Streaming protocol alerts; each address's state is kept across batches."""
     from rillet.plans.protocol import alerts_from
 
-    once = events.withWatermark("emitted_at", "1 hour").dropDuplicatesWithinWatermark(["event_seq"])
+    once = each_once(events, ["event_seq"], "emitted_at")
     applied = stream_automaton(once.where(F.col("event_type").isNotNull()), "source_address", "event_seq", "event_type")
     return alerts_from(applied).drop("emitted_at")
 

@@ -148,7 +148,7 @@ def test_vitals_alarm_job_writes_lines_and_quarantine(spark, odd, tmp_path):
         q.awaitTermination(300)
     lines = sorted(r["value"] for r in spark.read.text(out).collect())
     want = sorted(r["alarm_line"] for r in vitals.vitals_stroke_alarms(spark, odd).collect())
-    assert len(lines) <= len(want) and set(lines) <= set(want)
+    assert lines == want
     got_bad = {(r["topic_partition"], r["kafka_offset"]) for r in spark.read.parquet(bad).collect()}
     want_bad = {(r["topic_partition"], r["kafka_offset"]) for r in vitals.vital_decode_failures(spark, odd).collect()}
     assert got_bad == want_bad
