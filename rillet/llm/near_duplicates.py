@@ -138,6 +138,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, perc
     whether that is the document itself.  Texts without words, and null texts,
     are linked with nothing.  Rows that repeat a ``doc_id`` are grouped by
     what each of them says; a null id never represents a group of others.
+    In groups of thousands of near copies, a few members that are alike to few
+    others can stay apart.
     """
     signed = materialize(_signatures(documents.select("doc_id", "text"), width))
     worded = signed.where("n_shingles > 0 and doc_id is not null")
