@@ -5,13 +5,13 @@ are computed for each set; every pair of a band from the first and one from
 the second is a table key.  ``BANDS`` squared tables thus cost twice ``BANDS``
 bands of hashes.  Documents that share a key are candidates.
 
-Copies with equal sets are one class and are compared once.  Within a key's
-documents no pairs are listed: each is compared with a pivot, and links merge
-documents into groups.  Keys whose documents are still in several groups get
-other pivots, drawn by hash, in further passes.  Two documents that are alike
-share a quarter of the keys, so they meet directly or through others with near
-certainty; ``PASSES``, like ``BANDS``, sets how near.  Every link is confirmed
-on the full sets.
+Copies with equal sets are one class and are compared once.  A key's documents
+are first compared with one pivot, and links merge them into groups.  Groups
+that still share a key are then searched for links in full: their rarest
+shingles, distances to a pivot and histograms rule out most pairs, never a link.  So all documents
+that share a key and are alike end up in one group, and no key lists all its
+pairs.  ``BANDS`` sets how surely two documents that are alike share a key.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
-PASSES = 3  # after the first, over keys that hold several groups
+BINS = 256  # of a set's histogram
+SLOTS = 1 << 16  # for counts of shingles
 PERCENT = 80
 SHINGLE_WORDS = 5
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,54 +81,120 @@ def _table_keys(classes: DataFrame) -> DataFrame:
     return classes.select("node", F.explode(keys).alias("key"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those (a, b) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``alike``, the exact similarity of the full sets, for each (a, b)."""
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
+    @F.pandas_udf("double")
+    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+        def one(x: bytes, y: bytes) -> float:
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                return False
             both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= percent * (len(x) + len(y) - both)
+            return both / (len(x) + len(y) - both)
 
-        return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=bool)
+        return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=float)
 
     loaded = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return loaded.where(similar("set_a", "set_b")).select("a", "b")
+    return materialize(loaded.select(*pairs.columns, similarity("set_a", "set_b").alias("alike")))
 
 
-def _hop(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups after each joined the smallest one that a link leads it to."""
-    met = links.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b")
-    into = met.groupBy(F.greatest("ga", "gb").alias("component")).agg(F.min(F.least("ga", "gb")).alias("into"))
-    return groups.join(into, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all nodes, those without a link included."""
+    solved = connected_components(links)
+    return materialize(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _several_groups(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose key holds more than one group."""
+    span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(span.where("low != high").select("key"), "key")
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``node``: each set's rarest shingles, so many that sets which are alike share one.
+
+    Two sets that overlap by ``percent`` have at most the rest of their
+    shingles apart, so in any fixed order their first ones, one more than
+    that rest, meet.  Rare ones come first, by counts in ``SLOTS`` hashed
+    slots, so that a passage which many documents share brings none together.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for packed in batch["set"]:
+                total += np.bincount((np.frombuffer(packed, np.uint64) % SLOTS).astype(np.int64), minlength=SLOTS)
+        yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
+
+    seen = sets.select("set").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[seen["slot"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
+
+    @F.pandas_udf("array<long>")
+    def rarest(packed: pd.Series) -> pd.Series:
+        def one(x: bytes) -> np.ndarray:
+            x = np.frombuffer(x, np.uint64)
+            apart = len(x) * (100 - percent) // 100
+            return x[np.lexsort((x, counts[(x % SLOTS).astype(np.int64)]))[: apart + 1]].view(np.int64)
+
+        return packed.map(one)
+
+    return sets.select("node", F.explode(rarest("set")).alias("key"))
+
+
+def _histograms(sets: DataFrame) -> DataFrame:
+    """``node``, the size of its set and how many shingles fall in each of ``BINS`` bins."""
+
+    @F.pandas_udf("array<int>")
+    def bins(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda x: np.bincount((np.frombuffer(x, np.uint64) % BINS).astype(np.int64), minlength=BINS).astype(np.int32))
+
+    return materialize(sets.select("node", (F.length("set") / 8).cast("long").alias("n"), bins("set").alias("bins")))
+
+
+def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the ``groups`` of ``sets``, as many as it takes to join them.
+
+    Groups meet where members share one of their rarest shingles.  The members
+    of the smaller one are compared with a pivot of the larger one.  Where that
+    gives no link, the members of both are compared, but for those whose
+    distances to the pivot differ by more than a link allows, as one minus the
+    similarity is a metric, or whose histograms do, as two sets differ by at
+    least as many shingles.
+    """
+    least = percent / 100
+    placed = _rarest_shingles(sets, percent).join(groups, "node").select("key", "component").distinct()
+    heads = groups.groupBy("component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
+    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot"))
+    other = met.toDF("key", "other", "other_size", "b")
+    smaller = F.struct("size", "component") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("component"))
+    meeting = met.join(other, "key").where(smaller).select("component", "other", "b").distinct()
+    near = _compared(meeting.join(groups, "component").select("component", "other", F.col("node").alias("a"), "b"), sets)
+    links = near.where(F.col("alike") >= least)
+    unsure = near.join(links.select("component", "other").distinct(), ["component", "other"], "left_anti")
+    larger = unsure.select("other", "b").distinct().join(groups.toDF("a", "other"), "other").where("a != b")
+    far = _compared(larger.select("other", "a", "b"), sets).select("other", F.col("a").alias("member"), F.col("alike").alias("to_pivot"))
+    shapes = _histograms(sets)
+    asking = unsure.join(shapes.toDF("a", "n", "bins"), "a")
+    asked = far.join(shapes.toDF("member", "member_n", "member_bins"), "member").drop("a")
+    apart = F.aggregate(F.zip_with("bins", "member_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= 1 - least + 1e-9
+    pairs = asking.join(asked, "other").where(near_enough & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("member_n"))))
+    found = _compared(pairs.select("a", F.col("member").alias("b")), sets).where(F.col("alike") >= least)
+    return links.select("a", "b").union(found.select("a", "b"))
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Link the nodes that share a key; ``node`` and ``component`` of those with a link."""
-    central = members.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("pivot"))
-    pairs = members.join(central, "key").select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a != b").distinct()
-    tested = pairs = materialize(pairs)
-    links = materialize(_confirmed(pairs, sets, percent))
-    solved = connected_components(links)
-    nodes = members.select("node").distinct()
-    groups = materialize(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
-    for turn in range(PASSES):
-        sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-        now = members.select("key", "node").join(groups.join(sizes, "component"), "node")
-        drawn = F.max(F.struct(F.xxhash64("key", "node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("most")))
-        pivots = now.groupBy("key").agg(drawn.alias("p"), F.min("component").alias("least"), F.max("component").alias("greatest"))
-        asked = now.join(pivots.where("least != greatest").select("key", "p.*"), "key").where("component != other and size <= most")
-        asked = asked.select(F.col("node").alias("a"), "b")
-        pairs = materialize(asked.distinct().join(tested, ["a", "b"], "left_anti"))
-        found = materialize(_confirmed(pairs, sets, percent))
-        if found.isEmpty():
-            break
-        tested, links = tested.union(pairs), links.union(found)
-        groups = materialize(_hop(groups, found))
-    return connected_components(links) if turn else solved
+    """Link the nodes that share a key; ``node`` and ``component`` of each."""
+    alike = F.col("alike") >= percent / 100
+    nodes = materialize(members.select("node").distinct())
+    central = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
+    pairs = members.join(central, "key").select(F.col("node").alias("a"), "b").where("a != b").distinct()
+    links = _compared(pairs, sets).where(alike).select("a", "b")
+    groups = _grouped(nodes, links)
+    unsettled = _several_groups(members.select("key", "node").join(groups, "node")).select("node").distinct()
+    touched = groups.join(groups.join(unsettled, "node").select("component").distinct(), "component").select("node", "component")
+    left = materialize(sets.join(touched.select("node"), "node"))
+    return _grouped(nodes, links.union(_links_between(materialize(touched), left, percent)))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -138,8 +205,6 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, perc
     whether that is the document itself.  Texts without words, and null texts,
     are linked with nothing.  Rows that repeat a ``doc_id`` are grouped by
     what each of them says; a null id never represents a group of others.
-    In groups of thousands of near copies, a few members that are alike to few
-    others can stay apart.
     """
     signed = materialize(_signatures(documents.select("doc_id", "text"), width))
     worded = signed.where("n_shingles > 0 and doc_id is not null")
