@@ -154,7 +154,7 @@ def _histograms(sets: DataFrame) -> DataFrame:
 def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the ``groups`` of ``sets``, as many as it takes to join them.
 
-    Groups meet where members share one of their rarest shingles.  The members
+    Groups of fitting set sizes meet where members share a rarest shingle.  The members
     of the smaller one are compared with a pivot of the larger one.  Where that
     gives no link, the members of both are compared, but for those whose
     distances to the pivot differ by more than a link allows, as one minus the
@@ -163,11 +163,13 @@ def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """
     least = percent / 100
     placed = _rarest_shingles(sets, percent).join(groups, "node").select("key", "component").distinct()
-    heads = groups.groupBy("component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
-    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot"))
-    other = met.toDF("key", "other", "other_size", "b")
+    lengths = groups.join(sets.select("node", F.length("set").alias("n")), "node")
+    heads = lengths.groupBy("component").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
+    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "low", "high", "pivot"))
+    other = met.toDF("key", "other", "other_size", "other_low", "other_high", "b")
     smaller = F.struct("size", "component") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("component"))
-    meeting = met.join(other, "key").where(smaller).select("component", "other", "b").distinct()
+    sizes_fit = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
+    meeting = met.join(other, "key").where(smaller & sizes_fit).select("component", "other", "b").distinct()
     near = _compared(meeting.join(groups, "component").select("component", "other", F.col("node").alias("a"), "b"), sets)
     links = near.where(F.col("alike") >= least)
     unsure = near.join(links.select("component", "other").distinct(), ["component", "other"], "left_anti")
