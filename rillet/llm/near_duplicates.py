@@ -8,9 +8,9 @@ bands of hashes.  Documents that share a key are candidates.
 Copies with equal sets are one class and are compared once.  A key's documents
 are first compared with one pivot, and links merge them into groups.  Groups
 that still share a key are then searched for links in full: their rarest
-shingles, distances to a pivot and histograms rule out most pairs, never a link.  So all documents
-that share a key and are alike end up in one group, and no key lists all its
-pairs.  ``BANDS`` sets how surely two documents that are alike share a key.
+shingles, distances to a pivot and parity bits rule out most pairs, never a
+link.  So all documents that share a key and are alike end up in one group, and
+no key lists all its pairs.  ``BANDS`` sets how surely two documents that are alike share a key.
 Every link is confirmed on the full sets.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
@@ -31,7 +31,7 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
-BINS = 256  # of a set's histogram
+PARITY_WORDS = 16  # of 64 bits each
 SLOTS = 1 << 16  # for counts of shingles
 PERCENT = 80
 SHINGLE_WORDS = 5
@@ -141,44 +141,59 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", F.explode(rarest("set")).alias("key"))
 
 
-def _histograms(sets: DataFrame) -> DataFrame:
-    """``node``, the size of its set and how many shingles fall in each of ``BINS`` bins."""
+def _parities(sets: DataFrame) -> DataFrame:
+    """``node``, ``n``, the size of its set, and ``bits``: for each slot, whether an odd number of shingles fall in it."""
 
-    @F.pandas_udf("array<int>")
-    def bins(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda x: np.bincount((np.frombuffer(x, np.uint64) % BINS).astype(np.int64), minlength=BINS).astype(np.int32))
+    @F.pandas_udf("array<long>")
+    def parity(packed: pd.Series) -> pd.Series:
+        def one(x: bytes) -> np.ndarray:
+            slots = np.frombuffer(x, np.uint64) % np.uint64(64 * PARITY_WORDS)
+            return np.packbits(np.bincount(slots.astype(np.int64), minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+        return packed.map(one)
 
-    return materialize(sets.select("node", (F.length("set") / 8).cast("long").alias("n"), bins("set").alias("bins")))
+    return materialize(sets.select("node", (F.length("set") / 8).cast("long").alias("n"), parity("set").alias("bits")))
+
+
+def _may_be_alike(percent: int) -> Column:
+    """Whether (``n``, ``bits``) and (``other_n``, ``other_bits``) leave a link possible.
+
+    A shingle that only one of two sets has flips one bit, so the sets differ
+    by at least as many shingles as bits.
+    """
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("other_bits", F.lit(i)))) for i in range(PARITY_WORDS))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
 
 
 def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the ``groups`` of ``sets``, as many as it takes to join them.
 
-    Groups meet where members share one of their rarest shingles.  The members
-    of the smaller one are compared with a pivot of the larger one.  Where that
-    gives no link, the members of both are compared, but for those whose
-    distances to the pivot differ by more than a link allows, as one minus the
-    similarity is a metric, or whose histograms do, as two sets differ by at
-    least as many shingles.
+    Groups meet where members share one of their rarest shingles; two groups of
+    one member only if their parity bits let them be alike.  The members of the
+    smaller group are compared with a pivot of the larger one.  Where that gives
+    no link, the members of both are compared, but for those whose distances to
+    the pivot differ by more than a link allows, as one minus the similarity is
+    a metric, or whose parity bits do.
     """
     least = percent / 100
+    parities = _parities(sets)
     placed = _rarest_shingles(sets, percent).join(groups, "node").select("key", "component").distinct()
     heads = groups.groupBy("component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
-    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot"))
-    other = met.toDF("key", "other", "other_size", "b")
+    heads = heads.join(parities.toDF("pivot", "n", "bits"), "pivot")
+    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot", "n", "bits"))
+    other = met.toDF("key", "other", "other_size", "b", "other_n", "other_bits")
     smaller = F.struct("size", "component") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("component"))
-    meeting = met.join(other, "key").where(smaller).select("component", "other", "b").distinct()
+    meeting = met.join(other, "key").where(smaller & ((F.col("other_size") > 1) | _may_be_alike(percent)))
+    meeting = meeting.select("component", "other", "b").distinct()
     near = _compared(meeting.join(groups, "component").select("component", "other", F.col("node").alias("a"), "b"), sets)
     links = near.where(F.col("alike") >= least)
     unsure = near.join(links.select("component", "other").distinct(), ["component", "other"], "left_anti")
     larger = unsure.select("other", "b").distinct().join(groups.toDF("a", "other"), "other").where("a != b")
     far = _compared(larger.select("other", "a", "b"), sets).select("other", F.col("a").alias("member"), F.col("alike").alias("to_pivot"))
-    shapes = _histograms(sets)
-    asking = unsure.join(shapes.toDF("a", "n", "bins"), "a")
-    asked = far.join(shapes.toDF("member", "member_n", "member_bins"), "member").drop("a")
-    apart = F.aggregate(F.zip_with("bins", "member_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    asking = unsure.join(parities.toDF("a", "n", "bits"), "a").drop("b")
+    asked = far.join(parities.toDF("member", "other_n", "other_bits"), "member")
     near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= 1 - least + 1e-9
-    pairs = asking.join(asked, "other").where(near_enough & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("member_n"))))
+    pairs = asking.join(asked, "other").where(near_enough & _may_be_alike(percent))
     found = _compared(pairs.select("a", F.col("member").alias("b")), sets).where(F.col("alike") >= least)
     return links.select("a", "b").union(found.select("a", "b"))
 
