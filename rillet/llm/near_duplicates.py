@@ -31,7 +31,8 @@ from rillet.sources.tables import table_path
 
 BANDS = 8  # in each of the two collections
 BAND_HASHES = 3
-PARITY_WORDS = 16  # of 64 bits each
+PARITY_WORDS = 16  # of 64 bits each, for a first look
+WIDE_PARITY_WORDS = 128  # for long texts, which fill the others
 SLOTS = 1 << 16  # for counts of shingles
 PERCENT = 80
 SHINGLE_WORDS = 5
@@ -141,60 +142,66 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", F.explode(rarest("set")).alias("key"))
 
 
-def _parities(sets: DataFrame) -> DataFrame:
+def _parities(sets: DataFrame, words: int) -> DataFrame:
     """``node``, ``n``, the size of its set, and ``bits``: for each slot, whether an odd number of shingles fall in it."""
 
     @F.pandas_udf("array<long>")
     def parity(packed: pd.Series) -> pd.Series:
         def one(x: bytes) -> np.ndarray:
-            slots = np.frombuffer(x, np.uint64) % np.uint64(64 * PARITY_WORDS)
-            return np.packbits(np.bincount(slots.astype(np.int64), minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+            slots = np.frombuffer(x, np.uint64) % np.uint64(64 * words)
+            return np.packbits(np.bincount(slots.astype(np.int64), minlength=64 * words) & 1).view(np.int64)
 
         return packed.map(one)
 
     return materialize(sets.select("node", (F.length("set") / 8).cast("long").alias("n"), parity("set").alias("bits")))
 
 
-def _may_be_alike(percent: int) -> Column:
-    """Whether (``n``, ``bits``) and (``other_n``, ``other_bits``) leave a link possible.
+def _within(distance: Column) -> Column:
+    """Whether (``n``, ``bits``) and (``other_n``, ``other_bits``) may be so near, as one minus their similarity.
 
     A shingle that only one of two sets has flips one bit, so the sets differ
     by at least as many shingles as bits.
     """
-    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("other_bits", F.lit(i)))) for i in range(PARITY_WORDS))
-    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    flipped = F.zip_with("bits", "other_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
+    return 2 * differ <= (distance + 1e-9) * (F.col("n") + F.col("other_n") + differ)
 
 
 def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the ``groups`` of ``sets``, as many as it takes to join them.
 
-    Groups meet where members share one of their rarest shingles; two groups of
-    one member only if their parity bits let them be alike.  The members of the
-    smaller group are compared with a pivot of the larger one.  Where that gives
-    no link, the members of both are compared, but for those whose distances to
-    the pivot differ by more than a link allows, as one minus the similarity is
-    a metric, or whose parity bits do.
+    One minus the similarity is a metric, so a group lies within a radius of
+    its pivot.  Groups meet where members share one of their rarest shingles,
+    if the pivots' parity bits let the two be near enough.  The members of the
+    smaller group are compared with the pivot of the larger one.  Where that
+    gives no link, the members of both are compared, but for those whose
+    distances to the pivot differ by more than a link allows, or whose parity
+    bits do.
     """
-    least = percent / 100
-    parities = _parities(sets)
-    placed = _rarest_shingles(sets, percent).join(groups, "node").select("key", "component").distinct()
+    reach = F.lit(1 - percent / 100)
+    parities, wide = _parities(sets, PARITY_WORDS), _parities(sets, WIDE_PARITY_WORDS)
     heads = groups.groupBy("component").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
-    heads = heads.join(parities.toDF("pivot", "n", "bits"), "pivot")
-    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot", "n", "bits"))
-    other = met.toDF("key", "other", "other_size", "b", "other_n", "other_bits")
+    around = groups.join(heads.where("size > 1"), "component").where("node != pivot")
+    around = _compared(around.select("component", F.col("node").alias("a"), F.col("pivot").alias("b")), sets)
+    radius = around.groupBy("component").agg((1 - F.min("alike")).alias("radius"))
+    heads = heads.join(radius, "component", "left").fillna(0.0, ["radius"]).join(parities.toDF("pivot", "n", "bits"), "pivot")
+    placed = _rarest_shingles(sets, percent).join(groups, "node").select("key", "component").distinct()
+    met = materialize(_several_groups(placed).join(heads, "component").select("key", "component", "size", "pivot", "radius", "n", "bits"))
+    other = met.toDF("key", "other", "other_size", "b", "other_radius", "other_n", "other_bits")
     smaller = F.struct("size", "component") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("component"))
-    meeting = met.join(other, "key").where(smaller & ((F.col("other_size") > 1) | _may_be_alike(percent)))
-    meeting = meeting.select("component", "other", "b").distinct()
-    near = _compared(meeting.join(groups, "component").select("component", "other", F.col("node").alias("a"), "b"), sets)
-    links = near.where(F.col("alike") >= least)
+    meeting = met.join(other, "key").where(smaller & _within(reach + F.col("radius") + F.col("other_radius")))
+    meeting = meeting.select("component", "other", "other_radius", "b").distinct().join(groups.toDF("a", "component"), "component")
+    meeting = meeting.join(wide.toDF("a", "n", "bits"), "a").join(wide.toDF("b", "other_n", "other_bits"), "b")
+    meeting = meeting.where(_within(reach + F.col("other_radius"))).select("component", "other", "a", "b")
+    near = _compared(meeting, sets)
+    links = near.where(F.col("alike") >= percent / 100)
     unsure = near.join(links.select("component", "other").distinct(), ["component", "other"], "left_anti")
-    larger = unsure.select("other", "b").distinct().join(groups.toDF("a", "other"), "other").where("a != b")
-    far = _compared(larger.select("other", "a", "b"), sets).select("other", F.col("a").alias("member"), F.col("alike").alias("to_pivot"))
     asking = unsure.join(parities.toDF("a", "n", "bits"), "a").drop("b")
-    asked = far.join(parities.toDF("member", "other_n", "other_bits"), "member")
-    near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= 1 - least + 1e-9
-    pairs = asking.join(asked, "other").where(near_enough & _may_be_alike(percent))
-    found = _compared(pairs.select("a", F.col("member").alias("b")), sets).where(F.col("alike") >= least)
+    members = around.select(F.col("component").alias("other"), F.col("a").alias("member"), F.col("alike").alias("to_pivot"))
+    asked = members.join(parities.toDF("member", "other_n", "other_bits"), "member")
+    near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= reach + 1e-9
+    pairs = asking.join(asked, "other").where(near_enough & _within(reach))
+    found = _compared(pairs.select("a", F.col("member").alias("b")), sets).where(F.col("alike") >= percent / 100)
     return links.select("a", "b").union(found.select("a", "b"))
 
 
