@@ -1,34 +1,43 @@
-"""Removing passages that repeat across documents, by windows of three lines.
+"""Removing passages that repeat across documents, by windows of up to three lines.
 
-Every three consecutive lines with text on them are hashed.  A window met
-before, in this document or one with a smaller id, is a repeat; all lines that
-repeats cover are removed together, whatever overlaps.
+Every three consecutive lines with text on them are hashed, and every one or
+two that hold over 50 words.  A window met before, in this document or one with
+a smaller id, is a repeat; all lines that repeats cover are removed together,
+whatever overlaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import materialize
 from rillet.sources.tables import table_path
 
 WINDOW_LINES = 3
+LONG_WORDS = 50  # windows of fewer lines count if they hold more words than this
 
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Each window's hash, document, place among the document's windows, and line numbers."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), line.rlike(r"\S").alias("said")
+        i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")
     ))
-    said = texts.select("doc_id", "text_hash", F.filter(lines, lambda x: x["said"]).alias("said"))
-    windows = F.transform(F.sequence(F.lit(0), F.size("said") - WINDOW_LINES), lambda at: F.struct(
-        at.alias("at"),
-        F.xxhash64(*[F.get("said", at + i)["hash"] for i in range(WINDOW_LINES)]).alias("hash"),
-        F.array(*[F.get("said", at + i)["line"] for i in range(WINDOW_LINES)]).alias("lines"),
-    ))
-    long_enough = said.where(F.size("said") >= WINDOW_LINES)
-    return long_enough.select("doc_id", "text_hash", F.explode(windows).alias("w")).select("doc_id", "text_hash", "w.*")
+    said = texts.select("doc_id", "text_hash", F.filter(lines, lambda x: x["words"] > 0).alias("said"))
+
+    def windows_of(count: int) -> Column:
+        def window(at: Column) -> Column:
+            taken = [F.get("said", at + i) for i in range(count)]
+            return F.struct(at.alias("at"), F.xxhash64(*[x["hash"] for x in taken]).alias("hash"), F.array(*[x["line"] for x in taken]).alias("lines"))
+
+        def counts(at: Column) -> Column:
+            return F.lit(count == WINDOW_LINES) | (sum(F.get("said", at + i)["words"] for i in range(count)) > LONG_WORDS)
+
+        starts = F.when(F.size("said") >= count, F.sequence(F.lit(0), F.size("said") - count)).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(starts, counts), window)
+
+    windows = F.concat(*[windows_of(count) for count in range(1, WINDOW_LINES + 1)])
+    return said.select("doc_id", "text_hash", F.explode(windows).alias("w")).select("doc_id", "text_hash", "w.*")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -36,10 +45,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     The first occurrence, by ``doc_id`` (null first) and place, stays.  A
     repeat that overlaps the first occurrence itself stays too, so that three
-    equal lines aren't cut to one.  Lines are compared without surrounding
-    spaces; blank lines are skipped over and never removed.  Texts of fewer
-    than three lines, and null texts, stay as they are.  Rows that agree in
-    ``doc_id`` and text are cut alike.
+    equal short lines aren't cut to one.  Lines are compared without surrounding
+    spaces; blank lines are skipped over and never removed.  Null texts stay as
+    they are.  Rows that agree in ``doc_id`` and text are cut alike.
     """
     keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
     texts = keyed.select("doc_id", F.col("_text_hash").alias("text_hash"), "text")
@@ -47,7 +55,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     windows = materialize(_windows(texts))
     firsts = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last or (first is null) != (last is null)")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    later = windows.join(firsts, "hash").where(~(same_text & (F.col("at") < F.col("first.at") + WINDOW_LINES)))
+    later = windows.join(firsts, "hash").where(~(same_text & (F.col("at") < F.col("first.at") + F.size("lines"))))
     covered = later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_covered"))
     covered = covered.toDF("_doc_id", "_hash", "_covered")
     marked = keyed.join(covered, keyed["doc_id"].eqNullSafe(covered["_doc_id"]) & (keyed["_text_hash"] == covered["_hash"]), "left")

@@ -87,6 +87,13 @@ def test_repeated_passages_are_cut_after_their_first_place(spark):
     assert got == {1: ("a\nb\n\nc\nd", 0), 2: ("x\ny", 4), 3: ("same\nsame\nsame", 0), 4: (None, 0), 5: ("a\nb", 0), None: ("q", 0)}
 
 
+def test_long_passages_of_one_or_two_lines_are_cut(spark):
+    long, half, other, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 26), ("c", 25), ("d", 50)))
+    rows = [(1, f"{long}\n{half}\n\n{other}\n{short}"), (2, long), (3, f"x\n{half}\n{other}"), (4, half), (5, short), (6, f"new {long}"), (7, f"y\n{long}\n{long}\nz")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{i: (text, 0) for i, text in rows}, 2: ("", 1), 3: ("x", 2), 7: ("y\nz", 2)}
+
+
 def test_sketch_likeness_is_near_the_true_one(spark):
     rng = random.Random(3)
     words = [str(rng.random()) for _ in range(6000)]
