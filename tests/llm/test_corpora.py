@@ -65,6 +65,13 @@ def test_shards_are_even_and_slots_gapless(documents):
     assert max(loads) - min(loads) < 0.05 * sum(loads) / 6
 
 
+def test_copies_of_a_long_text_are_spread_over_shards(spark):
+    rows = [(i, f"{i} " * 200) for i in range(3000)] + [(3000 + i, "long " * 6000) for i in range(40)]
+    loads = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 6).groupBy("shard").agg(F.sum("size"), F.count("*"), F.countDistinct("slot"), F.max("slot")).collect()
+    assert len(loads) == 6 and all(n == slots == last + 1 for _, _, n, slots, last in loads)
+    assert max(r[1] for r in loads) < 1.02 * min(r[1] for r in loads)
+
+
 def test_mix_meets_targets_and_repeats(documents):
     plan = mixing.plan_mix(documents)
     rows = plan.collect()
