@@ -130,6 +130,15 @@ def test_rules_tell_labels_they_were_not_trained_on(spark, stored):
     assert judged.agg(F.avg(((F.col("quality_score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
+def test_rules_learn_from_1500_labelled_documents_of_a_class(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{'gb'[i % 2]}{rng.randrange(50)}" for _ in range(12)), 1 - i % 2) for i in range(3000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, quality long").cache()
+    documents, labels = made.select("doc_id", "text"), made.select("doc_id", "quality")
+    usual, all_of_them = quality_rules.train(documents, labels), quality_rules.train(documents, labels, per_class=3000)
+    assert usual.weights.tolist() == pytest.approx(all_of_them.weights.tolist(), abs=1e-6)
+
+
 def test_empty_tables(spark, documents):
     none, labels = documents.limit(0), spark.createDataFrame([], "doc_id long, quality long")
     assert near_duplicate_groups(none).count() == shards.assign_shards(none).count() == mixing.plan_mix(none).count() == 0
