@@ -1,60 +1,57 @@
 """JSON decoding helpers for schemaless topic payloads.
 
-Plain ``from_json`` returns an all-null struct (not null) for arrays, scalars
-and truncated text.  :func:`parse_object` parses once and keeps the
-corrupt-record column, which tells objects from everything else without a
-second parse.  Fields whose JSON type matters are read as ``variant``.
+Spark's JSON functions read the first value of a text and ignore what follows,
+and ``from_json`` gives an all-null struct for arrays and scalars.  Payloads are
+therefore parsed as the only element of an array that is followed by one more
+field: text after the object breaks the array or is counted as an element.
+Fields whose JSON type matters are read as ``variant``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent.  Used for readings sent either as JSON numbers or as
 # numeric strings.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A string of digits only, for integer ids sent as strings.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 CORRUPT = "_corrupt_record"
 
 
-def parse_object(payload: Column, schema: str) -> Column:
-    """Parse a payload with a DDL schema, in one pass, recording whether it is
-    a JSON object.
+def enclosed(text: Column) -> Column:
+    """``text`` as the one element of an array, with a field after it that only a whole document has."""
+    return F.concat(F.lit('{"one":['), text, F.lit('],"end":1}'))
 
-    The result struct has the schema's fields plus ``_corrupt_record``, which
-    holds the payload when it is not valid JSON or not an object (arrays,
-    scalars and truncated text all land there).  Test with
-    :func:`parsed_is_object`.
-    """
-    return F.from_json(payload, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
 
+def with_parsed(df: DataFrame, payload: str, schema: str, name: str = "_p") -> DataFrame:
+    """``df`` with the payload's object as struct column ``name``, parsed once.
 
-def with_parsed(df, payload: str, schema: str, name: str = "_p"):
-    """``df`` with the parsed payload as struct column ``name``, parsed once.
+    The struct is null unless the payload is one JSON object and nothing else:
+    null, empty, truncated and malformed texts, arrays, scalars, several
+    objects, and an object with text after it all give null.
 
     The parse sits behind a one-element ``explode``: filters on the parsed
     fields cannot be pushed below a generator, so the optimizer does not copy
     the parse into pushed-down filters and the payload is parsed exactly once.
     """
-    return df.select("*", F.explode(F.array(parse_object(F.col(payload), schema))).alias(name))
-
-
-def parsed_is_object(parsed: Column) -> Column:
-    """True when :func:`parse_object` read a JSON object; False for null,
-    empty, truncated, array or scalar payloads."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-
-
-def is_json_object(payload: Column) -> Column:
-    """True when ``payload`` is a valid JSON object; False for null, empty,
-    truncated, array or scalar payloads."""
-    return F.json_object_keys(payload).isNotNull()
+    whole = f"one array<struct<{schema}>>, end int, {CORRUPT} string"
+    parsed = F.from_json(enclosed(F.col(payload)), whole, {"columnNameOfCorruptRecord": CORRUPT})
+    rows = df.select("*", F.explode(F.array(parsed)).alias("_whole"))
+    single = F.col(f"_whole.{CORRUPT}").isNull() & (F.col("_whole.end") == 1) & (F.size("_whole.one") == 1)
+    return rows.withColumn(name, F.when(single, F.get("_whole.one", 0))).drop("_whole")
+
+
+def parse_array_text(text: Column) -> Column:
+    """The elements of a text that is one JSON array and nothing else, as variants; null otherwise."""
+    whole = F.try_parse_json(enclosed(text))
+    single = F.try_variant_get(whole, "$.end", "int").isNotNull() & F.try_variant_get(whole, "$.one[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(whole, "$.one[0]", "array<variant>"))
 
 
 def decimal_text_to_double(text: Column) -> Column:

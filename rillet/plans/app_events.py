@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import parsed_is_object, variant_integer, variant_json_text, with_parsed
+from rillet.functions.json import variant_integer, variant_json_text, with_parsed
 from rillet.functions.time import window_start_ms, window_start_ts
 from rillet.session import ensure_utc
 from rillet.sources.tables import RECORD_KEY, distinct_records, read_table
@@ -28,7 +28,7 @@ def decode_app_events_from(msgs: DataFrame) -> DataFrame:
     case-sensitive.
     """
     d = with_parsed(msgs.select(*RECORD_KEY, "kafka_ts", "payload"), "payload", APP_EVENT_SCHEMA).drop("payload")
-    d = d.withColumn("_obj", parsed_is_object(F.col("_p")))
+    d = d.withColumn("_obj", F.col("_p").isNotNull())
     obj = F.col("_obj")
     code = F.try_variant_get(F.col("_p.value"), "$.content.cmdcode", "variant")
     d = d.select(

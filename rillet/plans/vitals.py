@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import decimal_text_to_double, parsed_is_object, with_parsed
+from rillet.functions.json import decimal_text_to_double, with_parsed
 from rillet.functions.render import double_text, null_text
 from rillet.functions.risk import risk_score
 from rillet.functions.time import utc_date, window_start_ts
@@ -34,7 +34,7 @@ def decode_readings(msgs: DataFrame) -> DataFrame:
     number or numeric string as a double, else null).
     """
     parsed = with_parsed(msgs.select(*RECORD_KEY, "kafka_ts", "payload"), "payload", READING_SCHEMA)
-    decoded = parsed.withColumn("is_object", parsed_is_object(F.col("_p"))).select(
+    decoded = parsed.withColumn("is_object", F.col("_p").isNotNull()).select(
         *RECORD_KEY,
         "kafka_ts",
         "payload",

@@ -1,70 +1,18 @@
-"""A lookup hash (field -> value) read whole as a table, for jobs that
-re-read a dimension periodically.
+"""A lookup hash (field -> value), read whole as one mapping snapshot.
 
-The hash is kept as a JSON object in a file (``{"AREA_US": "US,CA", ...}``);
-each read returns one row per field.  Registered as the Spark data source
-``hash_snapshot``:
-
-    register(spark)
-    spark.read.format("hash_snapshot").option("path", p).load()
-
-A missing, unreadable or empty file yields no rows; the enrichment job's
-mapping cache then keeps its previous snapshot.
+The hash is one JSON object in a text file: ``{"north": "SE,FI", ...}``.  Jobs
+that re-read a mapping periodically keep the one before when a read fails or
+gives no rows (see :class:`rillet.streaming.jobs.MappingCache`).
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader
-from pyspark.sql.types import StringType, StructField, StructType
-
-SCHEMA = StructType([StructField("field", StringType()), StructField("value", StringType())])
-
-
-class _HashReader(DataSourceReader):
-    def __init__(self, path: str):
-        self.path = path
-
-    def read(self, partition):
-        try:
-            with open(self.path, encoding="utf-8") as fh:
-                content = json.load(fh)
-        except (OSError, ValueError):
-            return
-        if not isinstance(content, dict):
-            return
-        for field, value in content.items():
-            yield (str(field), None if value is None else str(value))
-
-
-class HashSnapshotSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "hash_snapshot"
-
-    def schema(self):
-        return SCHEMA
-
-    def reader(self, schema):
-        return _HashReader(self.options["path"])
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(HashSnapshotSource)
+from pyspark.sql import functions as F
 
 
 def read_mapping(spark: SparkSession, path: str, snapshot_id: int = 0) -> DataFrame:
-    """The hash at ``path`` as one mapping snapshot (``snapshot_id``,
-    ``read_at``, ``area``, ``countries``), ready for the enrichment jobs."""
-    from pyspark.sql import functions as F
-
-    register(spark)
-    raw = spark.read.format("hash_snapshot").option("path", path).load()
-    return raw.select(
-        F.lit(snapshot_id).cast("long").alias("snapshot_id"),
-        F.current_timestamp().alias("read_at"),
-        F.col("field").alias("area"),
-        F.col("value").alias("countries"),
-    ).where(F.col("countries").isNotNull())
+    """The hash at ``path`` with the columns of the stored snapshots; no rows if it isn't a JSON object."""
+    fields = F.explode(F.from_json("value", "map<string,string>")).alias("area", "countries")
+    found = spark.read.text(path, wholetext=True).select(fields).where("countries is not null")
+    return found.select(F.lit(snapshot_id).cast("long").alias("snapshot_id"), F.current_timestamp().alias("read_at"), "area", "countries")

@@ -163,22 +163,17 @@ def test_prefix_aggregate_matches_running_window(spark):
         seen.setdefault(k, []).append(x)
 
 
-def test_watermark_example_keeps_the_recorded_windows(spark, tmp_path):
-    lines = ["0001,1538359882000", "0001,1538359883000", "0001,1538359892000", "0001,1538359893000",
-             "0001,1538359894000", "0001,1538359881000"]
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no long, line string")
+def test_a_line_behind_the_watermark_is_late(spark):
+    start = 1709600001000
+    lines = [f"42,{start + ms}" for ms in (500, 2500, 13000, 14900, 17000, 1000)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
     marked = timed_lines.with_watermark(timed_lines.parse_timed(df), 3000, 10_000, target_rows=2)
-    out = sorted(tuple(r) for r in timed_lines.window_summaries(marked).select(
-        "key", "row_count", "first_ms", "last_ms", "window_start_ms").collect())
-    assert out == sorted([
-        ("0001", 2, 1538359882000, 1538359883000, 1538359881000),
-        ("0001", 1, 1538359892000, 1538359892000, 1538359890000),
-        ("0001", 2, 1538359893000, 1538359894000, 1538359893000),
-    ])
-    late = [r["line_no"] for r in marked.where("late").collect()]
-    assert late == [5]
-    line = timed_lines.window_summaries(marked).where("window_start_ms = 1538359881000").first()["report_line"]
-    assert line == "(0001),2,2018-10-01 02:11:22,000,2018-10-01 02:11:23,000,2018-10-01 02:11:21,000,2018-10-01 02:11:24,000"
+    windows = timed_lines.window_summaries(marked).orderBy("window_start_ms").collect()
+    assert [(r.row_count, r.first_ms - start, r.last_ms - start, r.window_start_ms - start) for r in windows] == [
+        (2, 500, 2500, 0), (2, 13000, 14900, 12000), (1, 17000, 17000, 15000)
+    ]
+    assert [r.line_no for r in marked.where("late").collect()] == [5]
+    assert windows[0].report_line == "(42),2,2024-03-05 00:53:21,500,2024-03-05 00:53:23,500,2024-03-05 00:53:21,000,2024-03-05 00:53:24,000"
 
 
 def test_hot_key_is_cut_into_bounded_buckets(spark):

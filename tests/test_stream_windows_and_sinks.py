@@ -19,31 +19,33 @@ from rillet.streaming import jobs
 def write_parts(folder, batches, schema):
     os.makedirs(folder, exist_ok=True)
     for i, rows in enumerate(batches):
-        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # a file stream reads in order of time
 
 
 def test_event_time_stream_drops_the_late_line(spark, tmp_path):
     schema = pa.schema([("line_no", pa.int64()), ("line", pa.string())])
-    lines = ["0001,1538359882000", "0001,1538359883000", "0001,1538359892000", "0001,1538359893000",
-             "0001,1538359894000"]
+    start = 1709600001000
+    lines = [f"42,{start + ms}" for ms in (500, 2500, 13000, 14900, 17000)]
     batches = [[{"line_no": i, "line": s}] for i, s in enumerate(lines)]
     # Spark advances the watermark between micro-batches and applies it one
     # batch later, so one more batch passes before the late line arrives
-    batches.append([{"line_no": 5, "line": "0002,1538359894000"}])
-    batches.append([{"line_no": 6, "line": "0001,1538359881000"}])
+    batches.append([{"line_no": 5, "line": f"43,{start + 17000}"}])
+    batches.append([{"line_no": 6, "line": f"42,{start + 1000}"}])
     # a far-future line closes every window still open at the end of input
-    batches.append([{"line_no": 7, "line": "9999,1600000000000"}])
+    batches.append([{"line_no": 7, "line": "99,1800000000000"}])
     write_parts(str(tmp_path / "in"), batches, schema)
     stream = replay_folder(spark, str(tmp_path / "in"), spark.createDataFrame([], "line_no long, line string").schema)
     q = jobs.start_query(jobs.event_time_windows(stream), str(tmp_path / "ck"), name="etw", available_now=True)
     q.awaitTermination(300)
     got = sorted(tuple(r) for r in spark.sql(
-        "SELECT key, row_count, first_ms, last_ms, window_start_ms FROM etw WHERE key = '0001'").collect())
-    assert got == sorted([
-        ("0001", 2, 1538359882000, 1538359883000, 1538359881000),
-        ("0001", 1, 1538359892000, 1538359892000, 1538359890000),
-        ("0001", 2, 1538359893000, 1538359894000, 1538359893000),
-    ])
+        "SELECT key, row_count, first_ms, last_ms, window_start_ms FROM etw WHERE key = '42'").collect())
+    assert got == [
+        ("42", 1, start + 17000, start + 17000, start + 15000),
+        ("42", 2, start + 500, start + 2500, start),
+        ("42", 2, start + 13000, start + 14900, start + 12000),
+    ]
 
 
 def test_word_count_stream_equals_batch(spark, odd, tmp_path):
@@ -126,11 +128,11 @@ def test_hash_snapshot_source_reads_the_mapping(spark, tmp_path):
     from rillet.sources.hash_snapshot import read_mapping
 
     path = tmp_path / "areas.json"
-    path.write_text('{"AREA_US": "US", "AREA_AR": "PK,KW,SA", "AREA_IN": "IN", "AREA_HH": "TW,HK"}')
+    path.write_text('{"north": "SE,FI", "south": "PT", "unused": null}')
     inv = {(r["country"], r["area"]) for r in invert_mapping(read_mapping(spark, str(path))).collect()}
-    assert inv == {("US", "AREA_US"), ("PK", "AREA_AR"), ("KW", "AREA_AR"), ("SA", "AREA_AR"), ("IN", "AREA_IN"),
-                   ("TW", "AREA_HH"), ("HK", "AREA_HH")}
-    assert read_mapping(spark, str(tmp_path / "missing.json")).count() == 0
+    assert inv == {("SE", "north"), ("FI", "north"), ("PT", "south")}
+    path.write_text("not a mapping")
+    assert read_mapping(spark, str(path)).count() == 0
 
 
 def test_app_events_router_and_indexer(spark, odd, tmp_path):

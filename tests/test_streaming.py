@@ -22,7 +22,9 @@ def split_table(src: str, dest: str, order: str, parts: int, upto: int | None =
     os.makedirs(dest, exist_ok=True)
     for i in range(parts if upto is None else upto):
         lo, hi = n * i // parts, n * (i + 1) // parts
-        pq.write_table(t.slice(lo, hi - lo), os.path.join(dest, f"part-{i:03d}.parquet"))
+        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # a file stream reads in order of time
 
 
 def run_to_end(df, tmp, name):
