@@ -8,6 +8,9 @@ Windows are on ``received_ms``, epoch-aligned and half-open.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +69,49 @@ def decode_app_events(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def json_nodes(text: str) -> set[tuple[str, str]]:
+    """The distinct (path, JSON type) pairs of all nodes of a JSON text, at any depth."""
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    found, open_ = set(), [("$", json.loads(text))]
+    while open_:
+        path, value = open_.pop()
+        found.add((path, kinds.get(type(value), "number")))
+        if isinstance(value, dict):
+            open_ += [(f"{path}.{name}", inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            open_ += [(f"{path}[]", inner) for inner in value]
+    return found
+
+
+def value_nodes(values: pd.Series) -> pd.Series:
+    """:func:`json_nodes` of each text."""
+    return values.map(lambda text: [{"path": p, "json_type": t} for p, t in json_nodes(text)])
+
+
+def value_fields_from(events: DataFrame) -> DataFrame:
+    """Every field path of the free-form values with the JSON types that it holds.
+
+    ``$`` is the value itself, ``.name`` a field and ``[]`` any element of an
+    array.  A record counts once for a path and type, however many such nodes
+    it has.  Grouping by application first keeps the distinct count to one row
+    for each application, path and type.
+    """
+    nodes_of = F.pandas_udf(value_nodes, "array<struct<path:string,json_type:string>>")
+    nodes = events.where(F.col("value_json").isNotNull()).select("app_id", "received_ms", F.explode(nodes_of("value_json")).alias("node"))
+    by_app = nodes.groupBy("node.path", "node.json_type", "app_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_ms").alias("first_ms"), F.max("received_ms").alias("last_ms")
+    )
+    return by_app.groupBy("path", "json_type").agg(
+        F.sum("n").alias("record_count"), F.count("app_id").alias("app_count"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+    )
+
+
+def app_value_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile of the free-form value of app events: paths, types, how often and since when."""
+    return value_fields_from(ok_events(_events(spark, tables)))
+
+
 def _windowed(events: DataFrame, size_ms: int) -> DataFrame:
     return events.withColumn("window_start_ms", window_start_ms(F.col("received_ms"), size_ms)).withColumn(
         "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)

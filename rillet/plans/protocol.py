@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.render import dotted_quad, null_text
 from rillet.functions.time import window_start_ts
-from rillet.operators.ordered import plan_buckets
+from rillet.operators.ordered import next_within_key, plan_buckets, prefix_aggregate
 from rillet.operators.state_machine import PROTOCOL_AUTOMATON, Automaton, run_automaton
 from rillet.session import ensure_utc, materialize
 from rillet.sources.tables import read_table
@@ -83,6 +83,41 @@ def protocol_event_reports(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def runs_from(steps: DataFrame, automaton: Automaton = PROTOCOL_AUTOMATON, target_rows: int = 1 << 20) -> DataFrame:
+    """Every run of each address, from the event that leaves the start state to the one that ends it.
+
+    A run can span many order buckets and millions of illegal events.  Events
+    are numbered by a running count of run starts, computed per bucket and
+    chained, and then grouped by that number, so neither an address nor a run
+    has to fit into one task.  Only legal events are collected for the path,
+    which is part of the result.  A run still open has no end.
+    """
+    initial = automaton.initial
+    in_run = steps.where((F.col("state") != initial) | F.col("legal")).select(
+        "source_address", "event_seq", "event_type", "emitted_at", "legal",
+        (F.col("state") == initial).alias("starts"), (F.col("legal") & (F.col("next_state") == initial)).alias("ends"),
+    )
+    in_run = materialize(in_run)
+    buckets = plan_buckets(in_run, "event_seq", target_rows)
+    numbered = prefix_aggregate(in_run, ["source_address"], ["event_seq"], buckets,
+                                {"run": ("count", F.when(F.col("starts"), 1))}, inclusive=True)
+    legal = F.collect_list(F.when(F.col("legal"), F.struct("event_seq", "event_type")))
+    runs = numbered.groupBy("source_address", "run").agg(
+        F.min("event_seq").alias("start_seq"),
+        F.max(F.when(F.col("ends"), F.col("event_seq"))).alias("end_seq"),
+        F.max(F.when(F.col("starts"), F.col("emitted_at"))).alias("started_at"),
+        F.max(F.when(F.col("ends"), F.col("emitted_at"))).alias("ended_at"),
+        F.array_join(F.sort_array(legal)["event_type"], "").alias("path"),
+        F.count(F.when(~F.col("legal"), 1)).alias("alert_count"),
+    )
+    return runs.drop("run")
+
+
+def protocol_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each protocol run with its path, times and number of illegal events."""
+    return runs_from(_steps(spark, tables))
+
+
 def alert_count_rows_from(alerts: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Alert-count rows per minute: alerts that met the machine in its start
     state, in W or X, in Y, and in Z, their total, and the minute as text."""
@@ -136,8 +171,6 @@ def state_durations_from(steps: DataFrame, target_rows: int = 1 << 20) -> DataFr
     """Per address and state: how many stays and how many seconds in total
     the machine spent in the state, from the event that put it there to the
     address's next event.  A stay still open at the end is not counted."""
-    from rillet.operators.ordered import next_within_key
-
     slim = materialize(steps.select("source_address", "event_seq", "emitted_at", "next_state"))
     buckets = plan_buckets(slim, "event_seq", target_rows)
     with_next = next_within_key(slim, ["source_address"], ["event_seq"], buckets, "emitted_at", "_next_at")

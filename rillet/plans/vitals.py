@@ -16,6 +16,7 @@ from rillet.functions.json import decimal_text_to_double, with_parsed
 from rillet.functions.render import double_text, null_text
 from rillet.functions.risk import risk_score
 from rillet.functions.time import utc_date, window_start_ts
+from rillet.operators.intervals import merge_overlapping
 from rillet.operators.ordered import plan_buckets, prefix_aggregate
 from rillet.operators.patterns import Step, sequence_matches
 from rillet.session import ensure_utc, materialize
@@ -244,6 +245,29 @@ def patient_daily_alarm_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def alarm_episodes_from(alarms: DataFrame, target_rows: int = 1 << 20) -> DataFrame:
+    """Alarms of a patient that overlap in time, merged into one episode each.
+
+    An alarm lasts from its first to its third reading, both included.  Many
+    alarms of one emergency share readings; a ward wants to be paged once.
+    """
+    spans = alarms.where(F.col("userid").isNotNull()).select(
+        "userid", F.unix_micros("first_ts").alias("start"), F.unix_micros("third_ts").alias("end"), "severity"
+    )
+    merged = merge_overlapping(
+        spans, "userid", "start", "end", {"alarm_count": F.lit(1)}, {"max_severity": F.col("severity")}, target_rows
+    )
+    return merged.select(
+        "userid", F.timestamp_micros("start").alias("episode_start"), F.timestamp_micros("end").alias("episode_end"),
+        "alarm_count", "max_severity",
+    )
+
+
+def stroke_alarm_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each patient's overlapping stroke-risk alarms as episodes, with their number and highest severity."""
+    return alarm_episodes_from(alarms_from(_candidates(spark, tables)))
+
+
 def _vital_readings(spark: SparkSession, tables: str) -> DataFrame:
     return _scores(spark, tables).where(F.col("type").isin(*VITAL_TYPES) & F.col("value").isNotNull())
 

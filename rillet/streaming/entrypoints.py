@@ -52,6 +52,12 @@ def run_clean_enrich(spark: SparkSession, bootstrap: str, source_topic: str, tar
     )
 
 
+def publish_area_corrections(corrections: DataFrame, bootstrap: str, target_topic: str) -> None:
+    """Publish corrected items under the stable ids of the items that they replace."""
+    rid = kafka_sink.stable_id(F.col("topic_partition"), F.col("kafka_offset"), F.col("pos"))
+    kafka_sink.publish(kafka_sink.to_messages(corrections, F.col("item_json"), rid), bootstrap, target_topic)
+
+
 def run_log_indexing(spark: SparkSession, bootstrap: str, topic: str, index_folder: str, quarantine_path: str,
                      checkpoint: str, delimiter: str = ","):
     """Log lines echoed to the console and indexed as {IP, info} documents
