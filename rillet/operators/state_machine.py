@@ -88,7 +88,7 @@ PROTOCOL_AUTOMATON = Automaton(
 )
 
 
-def _prefix_compose(step: np.ndarray) -> np.ndarray:
+def prefix_compose(step: np.ndarray) -> np.ndarray:
     """Inclusive prefix composition of transition vectors.
 
     ``step[i][s]`` is the state after event ``i`` from state ``s``; the result

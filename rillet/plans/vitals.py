@@ -121,7 +121,11 @@ def stroke_alarm_matches(scores: DataFrame, within_seconds: float = 10.0) -> Dat
 def alarms_from(scores: DataFrame, within_seconds: float = 10.0) -> DataFrame:
     """Stroke-risk alarms: one row per matching triple, with severity (the sum
     of the three risks) and the alarm line."""
-    m = stroke_alarm_matches(scores, within_seconds)
+    return alarm_rows(stroke_alarm_matches(scores, within_seconds))
+
+
+def alarm_rows(m: DataFrame) -> DataFrame:
+    """Alarms from matching triples of readings."""
     severity = (F.col("first_risk") + F.col("second_risk") + F.col("third_risk")).cast("int")
     return m.select(
         "userid",

@@ -3,15 +3,13 @@
 A document id is derived from its source record only, so writing a record
 again replaces its document instead of adding one.  Each task sends its rows
 in bulk requests of ``bulk_size`` documents through a client made on the
-executor.  ``FolderIndex`` keeps an index as JSON-lines files, one per
-(batch, partition), replaced on retry; it serves local runs and tests.
+executor by the caller's factory.
 """
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Callable, Iterable
+from typing import Protocol
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -23,40 +21,18 @@ def document_id(*parts: Column) -> Column:
     return F.concat_ws("-", *[p.cast("string") for p in parts])
 
 
-class FolderIndex:
-    """An index kept as JSON-lines files under ``folder``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
+class SearchClient(Protocol):
+    """What a task needs of a search engine's client."""
 
     def bulk(self, docs: list[tuple[str, dict]], batch: str, part: int, chunk: int) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"batch-{batch}-part-{part:05d}-{chunk:05d}.jsonl")
-        tmp = path + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for doc_id, doc in docs:
-                fh.write(json.dumps({"_id": doc_id, "_source": doc}, ensure_ascii=False) + "\n")
-        os.replace(tmp, path)
-
-    def read(self) -> dict[str, dict]:
-        """Current documents by id (later batches win)."""
-        out: dict[str, dict] = {}
-        if not os.path.isdir(self.folder):
-            return out
-        for name in sorted(os.listdir(self.folder)):
-            if name.endswith(".jsonl"):
-                with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
-                    for line in fh:
-                        rec = json.loads(line)
-                        out[rec["_id"]] = rec["_source"]
-        return out
+        """Store documents by id, replacing those that exist."""
 
 
 def index_documents(
     df: DataFrame,
     id_column: str,
     fields: list[str],
-    client_factory: Callable[[], FolderIndex],
+    client_factory: Callable[[], SearchClient],
     batch: str = "0",
     bulk_size: int = 1000,
 ) -> None:

@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.plans import app_events, logs, vitals
+from rillet.plans.text import words_from
 from rillet.sinks import jdbc as jdbc_sink
 from rillet.sinks import kafka as kafka_sink
 from rillet.sinks.files import write_batch_table
-from rillet.sinks.search import FolderIndex, batch_indexer
+from rillet.sinks.lists import push_batch
+from rillet.sinks.search import batch_indexer
 from rillet.sources.streams import read_topic
 from rillet.sources.tables import RECORD_KEY
 from rillet.streaming import jobs
 
 
 def run_vitals_alarms(spark: SparkSession, bootstrap: str, topic: str, within_seconds: float, out_path: str,
-                      quarantine_path: str, checkpoint: str):
-    """Stroke-risk alarms from a measurement topic to a text folder, every second."""
+                      quarantine_path: str, checkpoint: str, lateness: str = "7 days"):
+    """Stroke-risk alarms from a measurement topic to a text folder, every second.
+
+    Readings may arrive up to ``lateness`` late; a longer one keeps more state."""
     msgs = read_topic(spark, bootstrap, topic, "payload", key_name="msg_key")
-    return jobs.start_vitals_alarms(msgs, within_seconds, out_path, quarantine_path, checkpoint, trigger_seconds=1.0)
+    return jobs.start_vitals_alarms(msgs, within_seconds, out_path, quarantine_path, checkpoint, trigger_seconds=1.0, lateness=lateness)
 
 
 def run_clean_enrich(spark: SparkSession, bootstrap: str, source_topic: str, target_topic: str,
@@ -58,14 +62,16 @@ def publish_area_corrections(corrections: DataFrame, bootstrap: str, target_topi
     kafka_sink.publish(kafka_sink.to_messages(corrections, F.col("item_json"), rid), bootstrap, target_topic)
 
 
-def run_log_indexing(spark: SparkSession, bootstrap: str, topic: str, index_folder: str, quarantine_path: str,
+def run_log_indexing(spark: SparkSession, bootstrap: str, topic: str, client_factory: Callable[[], object], quarantine_path: str,
                      checkpoint: str, delimiter: str = ","):
     """Log lines echoed to the console and indexed as {IP, info} documents
-    under ids derived from partition and offset; malformed lines quarantined."""
+    under ids derived from partition and offset; malformed lines quarantined.
+
+    ``client_factory`` makes the search client of a task (see :mod:`rillet.sinks.search`)."""
     lines = read_topic(spark, bootstrap, topic, "line")
     echo = lines.select("line").writeStream.format("console").option("truncate", "false") \
         .option("checkpointLocation", f"{checkpoint}/echo").start()
-    index = batch_indexer("doc_id", ["IP", "info"], lambda: FolderIndex(index_folder))
+    index = batch_indexer("doc_id", ["IP", "info"], client_factory)
     quarantine = quarantine_writer(quarantine_path)
     docs = lines.writeStream.foreachBatch(jobs.log_index_batch_writer(index, quarantine, delimiter)) \
         .option("checkpointLocation", f"{checkpoint}/index").start()
@@ -181,14 +187,29 @@ def alert_counts_jdbc_writer(url: str, properties: dict[str, str], query_name: s
     return lambda alerts, epoch_id: append(alert_count_rows_from(alerts), epoch_id)
 
 
-def dropped_late_rows(query) -> int:
-    """Rows a watermarked query has dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
+def push_words(list_path: str):
+    """A ``foreachBatch`` function pushing each word of a batch of text lines onto a stored list, newest first."""
+
+    def run(lines: DataFrame, epoch_id: int) -> None:
+        words = words_from(lines).select("line_no", "pos", F.col("word").alias("value"))
+        push_batch(words, ["line_no", "pos"], list_path, epoch_id)
+
+    return run
+
+
+def run_protocol_alerts(spark: SparkSession, events: DataFrame, checkpoint: str, seconds: float = 2.0, **options):
+    """Print alert lines of a stream of protocol events, checkpointed every two seconds.
+
+    ``options`` go to :func:`rillet.streaming.jobs.start_query`.
+    """
+    lines = jobs.protocol_alerts(events).select("alert_line")
+    return jobs.start_query(lines, checkpoint, **({"sink": "console", "trigger_seconds": seconds} | options))
+
+
+def run_event_time_windows(spark: SparkSession, lines: DataFrame, checkpoint: str, window: str = "3 seconds", delay: str = "10 seconds", **options):
+    """Print the report line of each keyed window once the watermark has passed it."""
+    reports = jobs.event_time_windows(lines, window, delay).select("report_line")
+    return jobs.start_query(reports, checkpoint, **({"sink": "console"} | options))
 
 
 def app_events_router(ok_writer: Callable[[DataFrame, int], None], quarantine: Callable[[DataFrame, int], None]):

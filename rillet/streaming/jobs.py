@@ -19,7 +19,8 @@ from rillet.plans import envelopes, logs, vitals
 from rillet.plans.text import words_from
 from rillet.plans.timed_lines import parse_timed
 from rillet.sources.tables import RECORD_KEY
-from rillet.streaming.stateful import stream_automaton, stream_group_means, stream_segments, stream_stroke_matches
+from rillet.streaming.keyed_state import stream_automaton, stream_group_means, stream_segments
+from rillet.streaming.sequences import stream_sequence_matches
 
 
 def _trigger(writer, seconds: float | None, available_now: bool):
@@ -50,14 +51,14 @@ def stream_scores(msgs: DataFrame, lateness: str | None = None) -> DataFrame:
 def stroke_alarm_lines(msgs: DataFrame, within_seconds: float = 10.0, lateness: str = "7 days") -> DataFrame:
     """Alarm rows and lines from a vital topic stream (arrival time as event time).
 
-    Partial matches are kept for ``lateness``; readings that come later are dropped.
+    Readings may come ``lateness`` late and still match; those that come later
+    are dropped, and counted by :class:`rillet.streaming.totals.RunTotals`.
     """
-    m = stream_stroke_matches(stream_scores(msgs, lateness), within_seconds)
-    return m.withColumn(
-        "alarm_line",
-        F.concat(F.lit("Stroke Risk Alert : { Patient : "), F.col("userid"), F.lit(", Severity : "),
-                 F.col("severity").cast("string"), F.lit(" }")),
-    ).drop("first_us")
+    scores = vitals.decode_readings(msgs).select(*RECORD_KEY, "kafka_ts", "userid", "type", risk_score(F.col("type"), F.col("value")).alias("risk"))
+    matches = stream_sequence_matches(
+        scores.withWatermark("kafka_ts", lateness), "userid", "kafka_ts", vitals.ORDER, vitals.stroke_steps(), within_seconds, ["risk"]
+    )
+    return vitals.alarm_rows(matches).select(*vitals.ALARM_COLUMNS)
 
 
 def start_vitals_alarms(msgs: DataFrame, within_seconds: float, out_path: str, quarantine_path: str, checkpoint: str,
@@ -113,33 +114,26 @@ def word_counts(lines: DataFrame, window: str = "2 seconds", delay: str = "0 sec
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "word_count")
 
 
-def numbers_once(numbers: DataFrame, lateness: str | None = None) -> DataFrame:
-    """A number stream with record copies (same ``seq``) dropped."""
-    return each_once(numbers, ["seq"], "arrived_at", lateness)
-
-
-def pair_averages(numbers: DataFrame, group_size: int = 2) -> DataFrame:
+def pair_averages(numbers: DataFrame, group_size: int = 2, forget_after: float | None = None) -> DataFrame:
     """Streaming per-key truncated means of consecutive values."""
-    v = numbers_once(numbers).where(F.col("value").isNotNull()).select("pair_key", "seq", "value")
-    out = stream_group_means(v, "pair_key", "seq", "value", group_size)
-    return out.withColumnRenamed("group_index", "pair_index")
+    v = numbers.where(F.col("value").isNotNull())
+    return stream_group_means(v, "pair_key", "seq", "value", group_size, forget_after).withColumnRenamed("group_index", "pair_index")
 
 
-def segments(numbers: DataFrame, delimiter: int = 1, keyed: bool = True) -> DataFrame:
+def segments(numbers: DataFrame, delimiter: int = 1, keyed: bool = True, forget_after: float | None = None) -> DataFrame:
     """Streaming delimited segments, per pair_key or over the whole stream."""
-    v = numbers_once(numbers).where(F.col("value").isNotNull())
     key = F.col("pair_key") if keyed else F.lit(0).cast("long")
-    out = stream_segments(v.select(key.alias("pair_key"), "seq", "value"), "pair_key", "seq", "value", delimiter)
+    v = numbers.where(F.col("value").isNotNull()).withColumn("pair_key", key)
+    out = stream_segments(v, "pair_key", "seq", "value", delimiter, forget_after)
     return out if keyed else out.drop("pair_key")
 
 
-def protocol_alerts(events: DataFrame) -> DataFrame:
+def protocol_alerts(events: DataFrame, forget_after: float | None = None) -> DataFrame:
     """Streaming protocol alerts; each address's state is kept across batches."""
     from rillet.plans.protocol import alerts_from
 
-    once = each_once(events, ["event_seq"], "emitted_at")
-    applied = stream_automaton(once.where(F.col("event_type").isNotNull()), "source_address", "event_seq", "event_type")
-    return alerts_from(applied).drop("emitted_at")
+    known = events.where(F.col("event_type").isNotNull())
+    return alerts_from(stream_automaton(known, "source_address", "event_seq", "event_type", forget_after=forget_after)).drop("emitted_at")
 
 
 def start_query(df: DataFrame, checkpoint: str, sink: str = "memory", name: str | None = None, mode: str = "append",
@@ -221,18 +215,8 @@ def log_index_batch_writer(index: Callable[[DataFrame, int], None], quarantine:
 def start_counted_lines(lines: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                         trigger_seconds: float | None = None):
     """Write every line to a text folder while counting rows in every task;
-    each micro-batch reports its count as the observed metric ``rows``."""
+    each micro-batch reports its count as the observed metric ``rows``, which
+    :class:`rillet.streaming.totals.RunTotals` adds up as ``rows.rows``."""
     counted_lines = lines.select("line").observe("rows", F.count(F.lit(1)).alias("rows"))
     w = counted_lines.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
-
-
-def observed_rows(query) -> int:
-    """Rows counted by :func:`start_counted_lines` over the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics if hasattr(progress, "observedMetrics") else progress.get("observedMetrics", {})
-        row = metrics.get("rows") if metrics else None
-        if row is not None:
-            total += int(row["rows"] if not isinstance(row, int) else row)
-    return total

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rillet.plans import logs, text
 from rillet.sinks.kafka import SOURCE_ID_HEADER, producer_options, stable_id, to_messages
-from rillet.sinks.search import FolderIndex, index_documents
+from rillet.sinks.search import index_documents
 from rillet.sources.streams import kafka_options, replay_folder, topic_records
 from rillet.streaming import jobs
+from rillet.streaming.totals import RunTotals
+
+from .folder_index import FolderIndex
 
 
 def write_parts(folder, batches, schema):
@@ -156,13 +159,13 @@ def test_app_events_router_and_indexer(spark, odd, tmp_path):
 
 
 def test_late_rows_are_counted(spark, tmp_path):
-    from rillet.streaming.entrypoints import dropped_late_rows
-
     schema = pa.schema([("line_no", pa.int64()), ("line", pa.string())])
-    batches = [[{"line_no": 0, "line": "a,1538359894000"}], [{"line_no": 1, "line": "b,1538359894000"}],
-               [{"line_no": 2, "line": "a,1538359881000"}]]
+    start = 1709600001000
+    batches = [[{"line_no": i, "line": line}] for i, line in enumerate([f"a,{start + 13000}", f"b,{start + 13000}", f"a,{start}"])]
     write_parts(str(tmp_path / "in"), batches, schema)
+    totals = RunTotals.start(spark)
     stream = replay_folder(spark, str(tmp_path / "in"), spark.createDataFrame([], "line_no long, line string").schema)
     q = jobs.start_query(jobs.event_time_windows(stream), str(tmp_path / "ck"), name="late", available_now=True)
     q.awaitTermination(300)
-    assert dropped_late_rows(q) == 1
+    assert totals.of(q)["late"] == 1
+    spark.streams.removeListener(totals)

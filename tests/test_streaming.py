@@ -176,15 +176,3 @@ def test_enrichment_stream_publishes_what_the_batch_job_computes(spark, odd, tmp
     got_bad = {(r[0], r[1]) for r in spark.read.parquet(bad).select("topic_partition", "kafka_offset").collect()}
     want_bad = {(r[0], r[1]) for r in envelopes.envelope_decode_failures(spark, odd).select("topic_partition", "kafka_offset").collect()}
     assert got_bad == want_bad
-
-
-def test_counted_lines_stream_reports_every_row(spark, odd, tmp_path):
-    src = tmp_path / "lines"
-    split_table(table_path(odd, "text_lines"), str(src), "line_no", 3)
-    schema = spark.read.parquet(table_path(odd, "text_lines")).schema
-    q = jobs.start_counted_lines(replay_folder(spark, str(src), schema), str(tmp_path / "out"), str(tmp_path / "ck"),
-                                 available_now=True)
-    q.awaitTermination(300)
-    n = spark.read.parquet(table_path(odd, "text_lines")).count()
-    assert jobs.observed_rows(q) == n
-    assert spark.read.text(str(tmp_path / "out")).count() == n
