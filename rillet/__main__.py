@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rillet.plans import app_events, envelopes, forecast, logs, names, numbers, protocol, text, timed_lines, vitals
+from rillet.plans import app_events, envelopes, forecast, logs, names, numbers, protocol, text, timed_lines, unfinished, vitals
 from rillet.session import local_session
 
-MODULES = [vitals, forecast, envelopes, app_events, logs, timed_lines, protocol, numbers, text, names]
+MODULES = [vitals, forecast, envelopes, app_events, logs, timed_lines, protocol, numbers, text, names, unfinished]
 
 
 def jobs() -> dict:

@@ -8,7 +8,8 @@ reading it from a stopped job's checkpoint lists all unfinished work.
 
 With ``forget_after`` seconds a key's ``seen`` expires when it has had no
 records for so long; unfinished work never expires.  A record repeated after
-that would count again.
+that would count again.  Such a query also runs batches without input, to let
+state expire, so it ends with ``stop()`` and not by itself.
 """
 
 from __future__ import annotations

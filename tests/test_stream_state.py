@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.plans import unfinished, vitals
+from rillet.plans import numbers, unfinished, vitals
 from rillet.sinks.lists import push_batch, read_list, stored_heads
 from rillet.sources.streams import replay_folder
 from rillet.sources.tables import read_table, table_path
@@ -17,6 +19,15 @@ from rillet.streaming.totals import RunTotals
 from .test_streaming import split_table
 
 
+@pytest.fixture
+def one_partition(spark):
+    """Many small batches go faster with little state to open."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture
 def totals(spark):
     listener = RunTotals.start(spark)
@@ -29,7 +40,7 @@ def replay(spark, tables, name, order, folder, parts):
     return replay_folder(spark, str(folder), read_table(spark, tables, name).schema)
 
 
-def test_alarms_over_sixty_batches_equal_the_batch_job(spark, odd, tmp_path, totals):
+def test_alarms_over_sixty_batches_equal_the_batch_job(spark, odd, tmp_path, totals, one_partition):
     stream = replay(spark, odd, "vital_msgs", "kafka_ts", tmp_path / "in", 60)
     alarms = jobs.stroke_alarm_lines(stream, 10.0, lateness="1 minute")
     query = jobs.start_query(alarms, str(tmp_path / "ck"), name="many_batches", available_now=True)
@@ -51,10 +62,10 @@ def test_counts_hold_after_more_batches_than_spark_remembers(spark, odd, tmp_pat
 
 
 def test_stopped_jobs_tell_what_is_unfinished(spark, odd, tmp_path):
-    numbers = replay(spark, odd, "number_events", "seq", tmp_path / "numbers", 3)
+    values = replay(spark, odd, "number_events", "seq", tmp_path / "numbers", 3)
     events = replay(spark, odd, "protocol_events", "event_seq", tmp_path / "events", 3)
     streams = {
-        "keyed_pair_averages": jobs.pair_averages(numbers, forget_after=3600), "keyed_delimited_segments": jobs.segments(numbers),
+        "keyed_pair_averages": jobs.pair_averages(values), "keyed_delimited_segments": jobs.segments(values),
         "protocol_state_machine_alerts": jobs.protocol_alerts(events),
     }
     got = []
@@ -66,6 +77,17 @@ def test_stopped_jobs_tell_what_is_unfinished(spark, odd, tmp_path):
     assert sorted(got) == sorted(want)
 
 
+def test_expiring_state_keeps_pairs_whole(spark, odd, tmp_path):
+    stream = replay(spark, odd, "number_events", "seq", tmp_path / "numbers", 3)
+    want = numbers.keyed_pair_averages(spark, odd).select("pair_key", "pair_index", "last_seq", "average").collect()
+    query = jobs.start_query(jobs.pair_averages(stream, forget_after=3600), str(tmp_path / "ck"), name="expiring")
+    until = time.monotonic() + 90
+    while spark.table("expiring").count() < len(want) and time.monotonic() < until:
+        time.sleep(0.5)
+    query.stop()
+    assert sorted(map(tuple, spark.table("expiring").collect())) == sorted(map(tuple, want))
+
+
 def test_a_repeated_push_leaves_the_list_unchanged(spark, tmp_path):
     path = str(tmp_path / "list")
 
