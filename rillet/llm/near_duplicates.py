@@ -156,14 +156,19 @@ def _parities(sets: DataFrame, words: int) -> DataFrame:
     return materialize(sets.select("node", (F.length("set") / 8).cast("long").alias("n"), parity("set").alias("bits")))
 
 
+def _flipped() -> Column:
+    """In how many of its bits a row's ``bits`` and ``other_bits`` differ."""
+    flipped = F.zip_with("bits", "other_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
+
+
 def _within(distance: Column) -> Column:
     """Whether (``n``, ``bits``) and (``other_n``, ``other_bits``) may be so near, as one minus their similarity.
 
     A shingle that only one of two sets has flips one bit, so the sets differ
     by at least as many shingles as bits.
     """
-    flipped = F.zip_with("bits", "other_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
+    differ = _flipped()
     return 2 * differ <= (distance + 1e-9) * (F.col("n") + F.col("other_n") + differ)
 
 
@@ -174,9 +179,10 @@ def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     its pivot.  Groups meet where members share one of their rarest shingles,
     if the pivots' parity bits let the two be near enough.  The members of the
     smaller group are compared with the pivot of the larger one.  Where that
-    gives no link, the members of both are compared, but for those whose
-    distances to the pivot differ by more than a link allows, or whose parity
-    bits do.
+    leaves two groups apart, by links to third ones too, the members of both are
+    compared: first the two with the nearest parity bits, then, where groups are
+    still apart, all but those whose distances to the pivot or parity bits
+    differ by more than a link allows.
     """
     reach = F.lit(1 - percent / 100)
     parities, wide = _parities(sets, PARITY_WORDS), _parities(sets, WIDE_PARITY_WORDS)
@@ -195,14 +201,29 @@ def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     meeting = meeting.where(_within(reach + F.col("other_radius"))).select("component", "other", "a", "b")
     near = _compared(meeting, sets)
     links = near.where(F.col("alike") >= percent / 100)
-    unsure = near.join(links.select("component", "other").distinct(), ["component", "other"], "left_anti")
-    asking = unsure.join(parities.toDF("a", "n", "bits"), "a").drop("b")
+    unsure = _apart(near, links).join(parities.toDF("a", "n", "bits"), "a").drop("b")
     members = around.select(F.col("component").alias("other"), F.col("a").alias("member"), F.col("alike").alias("to_pivot"))
     asked = members.join(parities.toDF("member", "other_n", "other_bits"), "member")
     near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= reach + 1e-9
-    pairs = asking.join(asked, "other").where(near_enough & _within(reach))
-    found = _compared(pairs.select("a", F.col("member").alias("b")), sets).where(F.col("alike") >= percent / 100)
-    return links.select("a", "b").union(found.select("a", "b"))
+    pairs = unsure.join(asked, "other").where(near_enough & _within(reach))
+    pairs = materialize(pairs.select("component", "other", "a", F.col("member").alias("b"), _flipped().alias("flipped")))
+    # The members with the nearest bits settle most groups; only those still apart are searched in full.
+    nearest = pairs.groupBy("component", "other").agg(F.min(F.struct("flipped", "a", "b")).alias("p")).select("component", "other", "p.a", "p.b")
+    links = links.select("component", "other", "a", "b")
+    links = links.union(_alike(nearest, sets, percent))
+    links = links.union(_alike(_apart(pairs, links).select("component", "other", "a", "b"), sets, percent))
+    return links.select("a", "b")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return _compared(pairs, sets).where(F.col("alike") >= percent / 100).drop("alike")
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``pairs`` whose groups ``component`` and ``other`` no chain of ``links`` joins yet."""
+    joined = connected_components(links.select(F.col("component").alias("a"), F.col("other").alias("b")))
+    both = pairs.join(joined.toDF("component", "root"), "component", "left").join(joined.toDF("other", "other_root"), "other", "left")
+    return both.where("root is null or other_root is null or root != other_root").select(*pairs.columns)
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
