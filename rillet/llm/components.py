@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rillet.session import materialize
 
+ROWS_PER_TASK = 200_000
+
+
+def compact(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and then read by as many tasks as their number needs.
+
+    For tables of a few numbers a row that many steps read: on a large cluster
+    a few links would otherwise cost thousands of tasks and files.
+    """
+    counted = Observation()
+    done = materialize(rows.observe(counted, F.count(F.lit(1)).alias("n")))
+    return done.coalesce(1 + counted.get["n"] // ROWS_PER_TASK)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node id) for each node of ``links`` (``a``, ``b``).
@@ -17,13 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     id of a group always stays.  A hub with very many links costs one row per
     task in the aggregate, and the joins can be split by key.
     """
-    links = materialize(links.where("a != b").select("a", "b").distinct())
+    links = compact(links.where("a != b").select("a", "b").distinct())
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         step = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("at"), F.least("a", "b").alias("to"))
-        jump = materialize(step.join(step.toDF("to", "root"), "to").select("at", "root"))
+        jump = compact(step.join(step.toDF("to", "root"), "to").select("at", "root"))
         labels = labels.join(jump.toDF("component", "root"), "component", "left").select("node", F.coalesce("root", "component").alias("component"))
         redrawn = links.join(jump.toDF("a", "ra"), "a").join(jump.toDF("b", "rb"), "b")
-        links = materialize(redrawn.where("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
-    return materialize(labels)
+        links = compact(redrawn.where("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
+    return compact(labels)

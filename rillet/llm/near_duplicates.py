@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.components import connected_components
+from rillet.llm.components import compact, connected_components
 from rillet.llm.words import shingle_hashes, word_hashes
 from rillet.session import materialize
 from rillet.sources.tables import table_path
@@ -95,13 +95,13 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=float)
 
     loaded = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return materialize(loaded.select(*pairs.columns, similarity("set_a", "set_b").alias("alike")))
+    return compact(loaded.select(*pairs.columns, similarity("set_a", "set_b").alias("alike")))
 
 
 def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes, those without a link included."""
     solved = connected_components(links)
-    return materialize(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    return compact(nodes.join(solved, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
 
 
 def _several_groups(placed: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def _links_between(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     asked = members.join(parities.toDF("member", "other_n", "other_bits"), "member")
     near_enough = F.abs(F.col("alike") - F.col("to_pivot")) <= reach + 1e-9
     pairs = unsure.join(asked, "other").where(near_enough & _within(reach))
-    pairs = materialize(pairs.select("component", "other", "a", F.col("member").alias("b"), _flipped().alias("flipped")))
+    pairs = compact(pairs.select("component", "other", "a", F.col("member").alias("b"), _flipped().alias("flipped")))
     # The members with the nearest bits settle most groups; only those still apart are searched in full.
     nearest = pairs.groupBy("component", "other").agg(F.min(F.struct("flipped", "a", "b")).alias("p")).select("component", "other", "p.a", "p.b")
     links = links.select("component", "other", "a", "b")
@@ -229,7 +229,7 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Link the nodes that share a key; ``node`` and ``component`` of each."""
     alike = F.col("alike") >= percent / 100
-    nodes = materialize(members.select("node").distinct())
+    nodes = compact(members.select("node").distinct())
     central = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     pairs = members.join(central, "key").select(F.col("node").alias("a"), "b").where("a != b").distinct()
     links = _compared(pairs, sets).where(alike).select("a", "b")
@@ -237,7 +237,7 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     unsettled = _several_groups(members.select("key", "node").join(groups, "node")).select("node").distinct()
     touched = groups.join(groups.join(unsettled, "node").select("component").distinct(), "component").select("node", "component")
     left = materialize(sets.join(touched.select("node"), "node"))
-    return _grouped(nodes, links.union(_links_between(materialize(touched), left, percent)))
+    return _grouped(nodes, links.union(_links_between(compact(touched), left, percent)))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -255,9 +255,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, perc
     classes = materialize(classes)
     keys = _table_keys(classes)
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(keys.join(shared, "key"))
+    members = compact(keys.join(shared, "key"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    members = materialize(members.select("key", "node").join(weights, "node"))
+    members = compact(members.select("key", "node").join(weights, "node"))
 
     @F.pandas_udf("binary")
     def packed_set(texts: pd.Series) -> pd.Series:
