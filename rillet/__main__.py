@@ -13,10 +13,16 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rillet.plans import app_events, envelopes, forecast, logs, names, numbers, protocol, text, timed_lines, unfinished, vitals
+from rillet.plans import (
+    app_events, delivery, early_warning, envelopes, forecast, log_search, logs, names, numbers, protocol, research, site_alerts, text,
+    timed_lines, unfinished, vitals,
+)
 from rillet.session import local_session
 
-MODULES = [vitals, forecast, envelopes, app_events, logs, timed_lines, protocol, numbers, text, names, unfinished]
+MODULES = [
+    vitals, forecast, early_warning, research, envelopes, app_events, logs, log_search, timed_lines, protocol, numbers, text, names,
+    site_alerts, delivery, unfinished,
+]
 
 
 def jobs() -> dict:

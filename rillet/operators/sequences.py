@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.lookups import broadcast_if_small
 from rillet.operators.ordered import OrderBuckets, ordinal_within_key, prefix_aggregate
+from rillet.session import materialize
 
 
 def group_means(
@@ -68,7 +70,12 @@ def delimited_segments(
         flagged, keys, [order], buckets, {"_segment": ("sum", F.col("_is_delim").cast("long"))}
     ).withColumn("_is_delim", delimiter)
 
+    closers = numbered.where(F.col("_is_delim")).select(*keys, "_segment", F.col(order).alias(f"closing_{order}"))
+    # values after a key's last delimiter are dropped before any are gathered
+    last = materialize(closers.groupBy(*keys).agg(F.max("_segment").alias("_last_segment")))
     values = numbered.where(~F.col("_is_delim")).withColumn("_bucket", buckets.bucket())
+    values = values.join(broadcast_if_small(last), keys) if keys else values.crossJoin(F.broadcast(last))
+    values = values.where(F.col("_segment") <= F.col("_last_segment"))
     pieces = values.groupBy(*keys, "_segment", "_bucket").agg(
         F.array_join(
             F.transform(
@@ -85,7 +92,6 @@ def delimited_segments(
         ).alias("segment_text"),
         F.sum("_n").alias("value_count"),
     )
-    closers = numbered.where(F.col("_is_delim")).select(*keys, "_segment", F.col(order).alias(f"closing_{order}"))
     return segments.join(closers, [*keys, "_segment"], "inner").select(
         *keys, f"closing_{order}", "segment_text", F.col("value_count").cast("long")
     )

@@ -22,8 +22,8 @@ from rillet.sources.tables import RECORD_KEY, distinct_records, read_table
 APP_EVENT_SCHEMA = "AppId variant, ProjId variant, ReceivedTimeStamp variant, value variant"
 
 
-def decode_app_events_from(msgs: DataFrame) -> DataFrame:
-    """One row per record: typed ids, received_ms, value as JSON text, the
+def decoded_rows(msgs: DataFrame) -> DataFrame:
+    """Each row's typed ids, received_ms, value as JSON text, the
     command code (``value.content.cmdcode`` when a string), status.
 
     ``status`` is ``malformed`` (payload not a JSON object), ``incomplete``
@@ -49,7 +49,12 @@ def decode_app_events_from(msgs: DataFrame) -> DataFrame:
         .when(F.col("app_id").isNull() | F.col("received_ms").isNull(), "incomplete")
         .otherwise("ok")
     )
-    return distinct_records(d.withColumn("status", status).drop("_obj"))
+    return d.withColumn("status", status).drop("_obj")
+
+
+def decode_app_events_from(msgs: DataFrame) -> DataFrame:
+    """The decoded rows, each record once."""
+    return distinct_records(decoded_rows(msgs))
 
 
 def ok_events(msgs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.render import utc_millis_text
@@ -23,20 +23,21 @@ from rillet.sources.tables import read_table
 MAX_MS = 9_000_000_000_000_000  # a timestamp holds about 9.2e18 microseconds
 
 
-def parse_timed(lines: DataFrame) -> DataFrame:
-    """Well-formed lines with ``key`` (text, leading zeros kept) and ``ts_ms``.
+def timed_fields(lines: DataFrame) -> DataFrame:
+    """Every line's ``key`` (text, leading zeros kept) and ``ts_ms``, null in malformed lines.
 
     A line needs at least two comma-separated fields, the second a whole
     decimal number without spaces that a timestamp can hold.
     """
     fields = split_dropping_trailing(F.col("line"), ",")
     ts_text = F.get(fields, 1)
-    parsed = lines.select(
-        "line_no",
-        F.get(fields, 0).alias("key"),
-        F.when((F.size(fields) >= 2) & ts_text.rlike(r"\A-?[0-9]+\z"), ts_text.try_cast("bigint")).alias("ts_ms"),
-    )
-    return parsed.where(F.col("ts_ms").between(-MAX_MS, MAX_MS))
+    ts_ms = F.when((F.size(fields) >= 2) & ts_text.rlike(r"\A-?[0-9]+\z"), ts_text.try_cast("bigint"))
+    return lines.select("line_no", F.get(fields, 0).alias("key"), F.when(ts_ms.between(-MAX_MS, MAX_MS), ts_ms).alias("ts_ms"))
+
+
+def parse_timed(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of :func:`timed_fields`."""
+    return timed_fields(lines).where(F.col("ts_ms").isNotNull())
 
 
 def with_watermark(parsed: DataFrame, window_ms: int, delay_ms: int, target_rows: int = 1 << 20) -> DataFrame:
@@ -52,17 +53,31 @@ def with_watermark(parsed: DataFrame, window_ms: int, delay_ms: int, target_rows
     )
 
 
+def report_line() -> Column:
+    """A window as text: key, count, first and last time, bounds."""
+    return F.concat(
+        F.lit("("), F.col("key"), F.lit("),"), F.col("row_count").cast("string"), F.lit(","),
+        F.concat_ws(",", *[utc_millis_text(F.col(c)) for c in ("first_ms", "last_ms", "window_start_ms", "window_end_ms")]),
+    )
+
+
 def window_summaries(marked: DataFrame) -> DataFrame:
     """Per key and window of kept lines: count, first and last time, report line."""
     kept = marked.where(~F.col("late"))
     agg = kept.groupBy("key", "window_start_ms", "window_end_ms").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
     )
-    line = F.concat(
-        F.lit("("), F.col("key"), F.lit("),"), F.col("row_count").cast("string"), F.lit(","),
-        F.concat_ws(",", *[utc_millis_text(F.col(c)) for c in ("first_ms", "last_ms", "window_start_ms", "window_end_ms")]),
+    return agg.select("key", "window_start_ms", "window_end_ms", "row_count", "first_ms", "last_ms", report_line().alias("report_line"))
+
+
+def corrected_windows(marked: DataFrame) -> DataFrame:
+    """Windows that lost late lines, as they are with all their lines, and what was published."""
+    late = F.count_if("late")
+    agg = marked.groupBy("key", "window_start_ms", "window_end_ms").agg(
+        late.alias("late_count"), (F.count(F.lit(1)) - late).alias("published_count"), F.count(F.lit(1)).alias("row_count"),
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
     )
-    return agg.select("key", "window_start_ms", "window_end_ms", "row_count", "first_ms", "last_ms", line.alias("report_line"))
+    return agg.where("late_count > 0").withColumn("report_line", report_line()).drop("window_end_ms")
 
 
 def _marked(spark: SparkSession, tables: str, window_ms: int, delay_ms: int) -> DataFrame:
@@ -79,3 +94,8 @@ def late_row_audit(spark: SparkSession, tables: str, window_ms: int = 3000, dela
     """The lines the window job drops as late, with the watermark they missed."""
     m = _marked(spark, tables, window_ms, delay_ms)
     return m.where("late").select("line_no", "key", "ts_ms", "window_start_ms", "watermark_ms")
+
+
+def late_window_corrections(spark: SparkSession, tables: str, window_ms: int = 3000, delay_ms: int = 10_000) -> DataFrame:
+    """Windows whose published summary lacks late lines, computed again with them, to repair reports."""
+    return corrected_windows(_marked(spark, tables, window_ms, delay_ms))

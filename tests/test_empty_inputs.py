@@ -1,4 +1,4 @@
-"""Every job runs on empty tables and returns no rows."""
+"""Every job runs on empty tables and returns no rows, or accounts of none."""
 
 from __future__ import annotations
 
@@ -27,4 +27,5 @@ def empty_tables(tmp_path_factory):
 def test_job_on_empty_tables(spark, empty_tables, name):
     rows = jobs()[name](spark, empty_tables).collect()
     # side data is attached to requests, so no requests means no rows either
-    assert rows == []
+    # accounts list every job, whether or not it read anything
+    assert rows == [] or name == "stream_run_accounts" and not any(sum(r[1:]) for r in rows)
