@@ -34,7 +34,8 @@ def search(msgs: DataFrame, texts: Sequence[str] = SEARCH_TEXTS, first: int = FI
     """
     wanted = {text: sorted(set(re.findall(WORD, text.translate(_LOWER)))) for text in texts}
     words = sorted({word for own in wanted.values() for word in own})
-    docs = parse_lines(msgs).where("reason is null").withColumn("words", _words("info"))
+    # behind the explode a text is split once, not again for every search word
+    docs = parse_lines(msgs).where("reason is null").withColumn("words", F.explode(F.array(_words("info"))))
     times = [F.size("words") - F.size(F.array_remove("words", word)) for word in words]
     docs = docs.select(*RECORD_KEY, "kafka_ts", "ip", "info", F.size("words").alias("length"), *[t.alias(f"times_{i}") for i, t in enumerate(times)])
     counted = distinct_records(docs.select(*RECORD_KEY, "length", *[(F.col(f"times_{i}") > 0).alias(f"has_{i}") for i in range(len(words))]))
