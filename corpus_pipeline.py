@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import byte_pairs, compression_quality, mixing, near_duplicates, repeated_lines
+from rillet.llm.columns import unused_prefix
 from rillet.session import ensure_checkpoint_dir
 from rillet.sources.tables import table_path
 
@@ -20,7 +21,8 @@ from rillet.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the compression classifier takes for good text."""
     model = compression_quality.train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return compression_quality.score(docs, model).where("score >= 0.5").select(*docs.columns)
+    name = unused_prefix(docs) + "score"
+    return compression_quality.score(docs, model, name).where(F.col(name) >= 0.5).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

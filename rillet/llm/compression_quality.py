@@ -137,13 +137,13 @@ def train(documents: DataFrame, labels: DataFrame, eligible: Column | None = Non
     return CompressionModel(model.good, model.bad, prior, model.prior_bytes, slope, intercept)
 
 
-def score(documents: DataFrame, model: CompressionModel) -> DataFrame:
-    """Add ``score``, the probability that the whole text is good.
+def score(documents: DataFrame, model: CompressionModel, name: str = "score") -> DataFrame:
+    """Add column ``name``, the probability that the whole text is good.
 
     Null and empty texts get the score of a typical document.
     """
     logit = size_difference(model)("text") * F.lit(model.slope) + F.lit(model.intercept)
-    return documents.withColumn("score", 1 / (1 + F.exp(-logit)))
+    return documents.withColumn(name, 1 / (1 + F.exp(-logit)))
 
 
 def held_out() -> Column:

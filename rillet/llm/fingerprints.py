@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.columns import unused_prefix
+
 SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 8
 _THRESHOLD = int(-(2**63) + KEPT_SHARE * 2**64)
@@ -30,10 +32,12 @@ def add_sketch(documents: DataFrame, text: str = "text", name: str = "sketch") -
     one without words, has an empty sketch.  Equal texts have equal sketches.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda word: word != "")
-    hashed = documents.withColumn("_words", F.transform(words, lambda word: F.xxhash64(word)))
-    shingles = F.transform("_words", lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, SHINGLE_WORDS)]))
-    whole = F.slice(shingles, 1, F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(1)))
-    return hashed.withColumn("_shingles", whole).withColumn(name, _kept("_shingles")).drop("_words", "_shingles")
+    own = unused_prefix(documents)
+    hashes, shingled = own + "words", own + "shingles"
+    hashed = documents.withColumn(hashes, F.transform(words, lambda word: F.xxhash64(word)))
+    shingles = F.transform(hashes, lambda word, i: F.xxhash64(word, *[F.get(hashes, i + k) for k in range(1, SHINGLE_WORDS)]))
+    whole = F.slice(shingles, 1, F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(1)))
+    return hashed.withColumn(shingled, whole).withColumn(name, _kept(shingled)).drop(hashes, shingled)
 
 
 def merge_sketches(a: str, b: str) -> Column:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.columns import unused_prefix
 from rillet.session import materialize
 from rillet.sources.tables import table_path
 
@@ -153,11 +154,11 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
 
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as ``plan_mix`` takes it, with all its columns."""
-    plan = plan_mix(documents, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
-    )
-    same = documents["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(documents["text"]) == plan["_hash"]) & documents["source"].eqNullSafe(plan["_source"])
-    taken = documents.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    own = unused_prefix(documents)
+    plan = plan_mix(documents, **options).where("copies > 0").select(*[F.col(c).alias(own + c) for c in ("doc_id", "text_hash", "source", "copies")])
+    same = documents["doc_id"].eqNullSafe(plan[own + "doc_id"]) & (F.xxhash64(documents["text"]) == plan[own + "text_hash"])
+    taken = documents.join(plan, same & documents["source"].eqNullSafe(plan[own + "source"]))
+    taken = taken.withColumn(own + "copy", F.explode(F.sequence(F.lit(1), own + "copies")))
     return taken.select(*documents.columns)
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.columns import unused_prefix
 from rillet.llm.labelled import labelled_sample
 from rillet.llm.words import shingle_hashes, word_hashes
 from rillet.sources.tables import table_path
@@ -140,13 +141,13 @@ def apply_rules(documents: DataFrame, model: RuleModel) -> DataFrame:
                 rows.append((*measures(text, data, word_hashes(data)), score))
             yield pd.DataFrame(rows, columns=[*names, "quality_score"])
 
-    failed = (F.col("_rules.n_words") < MIN_WORDS) | (
-        100 * F.col("_rules.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_rules.n_words")
-    )
-    judged = documents.withColumn("_rules", judge("text")).withColumn("base_failed", failed)
+    rules, base = (unused_prefix(documents) + name for name in ("rules", "base_failed"))
+    n_words = F.col(f"{rules}.n_words")
+    failed = (n_words < MIN_WORDS) | (100 * F.col(f"{rules}.n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    judged = documents.withColumn(rules, judge("text")).withColumn(base, failed)
     return judged.select(
         *[c for c in documents.columns if c not in {*names, "quality_score", "base_failed", "kept"}],
-        "_rules.*", "base_failed", (~F.col("base_failed") & (F.col("_rules.quality_score") >= KEEP_FROM)).alias("kept"),
+        f"{rules}.*", F.col(base).alias("base_failed"), (~F.col(base) & (F.col(f"{rules}.quality_score") >= KEEP_FROM)).alias("kept"),
     )
 
 

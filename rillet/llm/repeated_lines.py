@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.columns import unused_prefix
 from rillet.session import materialize
 from rillet.sources.tables import table_path
 
@@ -47,23 +48,26 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     repeat that overlaps the first occurrence itself stays too, so that three
     equal short lines aren't cut to one.  Lines are compared without surrounding
     spaces; blank lines are skipped over and never removed.  Null texts stay as
-    they are.  Rows that agree in ``doc_id`` and text are cut alike.
+    they are.  Rows that agree in ``doc_id`` and text are cut alike.  Other
+    columns stay, whatever their names; a column ``removed_lines`` is replaced.
     """
-    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    texts = keyed.select("doc_id", F.col("_text_hash").alias("text_hash"), "text")
+    own = unused_prefix(documents)
+    text_hash, lines, cut, cut_id, cut_hash = (own + name for name in ("text_hash", "lines", "covered", "doc_id", "hash"))
+    keyed = documents.withColumn(text_hash, F.xxhash64("text"))
+    texts = keyed.select("doc_id", F.col(text_hash).alias("text_hash"), "text")
     place = F.struct("doc_id", "text_hash", "at")
     windows = materialize(_windows(texts))
     firsts = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last or (first is null) != (last is null)")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     later = windows.join(firsts, "hash").where(~(same_text & (F.col("at") < F.col("first.at") + F.size("lines"))))
-    covered = later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_covered"))
-    covered = covered.toDF("_doc_id", "_hash", "_covered")
-    marked = keyed.join(covered, keyed["doc_id"].eqNullSafe(covered["_doc_id"]) & (keyed["_text_hash"] == covered["_hash"]), "left")
-    marked = marked.withColumn("_lines", F.split("text", "\n"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_covered")
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
+    covered = later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    covered = covered.toDF(cut_id, cut_hash, cut)
+    marked = keyed.join(covered, keyed["doc_id"].eqNullSafe(covered[cut_id]) & (keyed[text_hash] == covered[cut_hash]), "left")
+    marked = marked.withColumn(lines, F.split("text", "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "removed_lines"]
-    return marked.select(*columns, F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"))
+    return marked.select(*columns, F.coalesce(F.size(cut), F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm import compression_quality, mixing, quality_rules, shards
-from rillet.llm.fingerprints import add_sketch, likeness
+from rillet.llm.fingerprints import add_sketch, containment, likeness, merge_sketches
 from rillet.llm.near_duplicates import near_duplicate_groups
 from rillet.llm.repeated_lines import remove_repeated_lines
 from rillet.sources.tables import table_path
@@ -139,6 +139,26 @@ def test_rules_learn_from_1500_labelled_documents_of_a_class(spark):
     assert usual.weights.tolist() == pytest.approx(all_of_them.weights.tolist(), abs=1e-6)
 
 
+def test_columns_with_the_operators_own_names_stay(spark, documents):
+    names = ["_covered", "_copies", "_Rules", "_words", "_shingles", "_lines", "_doc_id", "_hash", "_copy", "_source", "_x_rules", "score"]
+    clashing = documents.select("doc_id", "text", "source", *[F.lit(name).alias(name) for name in names])
+    model = quality_rules.train(documents, spark.createDataFrame([], "doc_id long, quality long"))
+    no_labels = compression_quality.train(documents, spark.createDataFrame([], "doc_id long, quality long"))
+    for changed in (remove_repeated_lines(clashing), mixing.mix_documents(clashing), quality_rules.apply_rules(clashing, model),
+                    add_sketch(clashing), compression_quality.score(clashing, no_labels, "mark")):
+        rows = changed.select(*names).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(names)]
+
+
+def test_merged_sketches_equal_that_of_all_parts(spark):
+    parts = spark.createDataFrame([(" ".join(f"a{i}" for i in range(900)), " ".join(f"b{i}" for i in range(40)))], "a string, b string")
+    sketched = add_sketch(add_sketch(parts, "a", "sa"), "b", "sb").withColumn("both", merge_sketches("sa", "sb"))
+    row = sketched.select("sa", "sb", "both", containment("sb", "both").alias("inside"), containment("sa", "sb").alias("apart")).first()
+    low = -(2**63) + 2**61
+    assert {h for h in row.sa + row.sb if h < low} == {h for h in row.both if h < low} and row.both == sorted(set(row.both))
+    assert row.apart == 0 and (row.inside == 1 or min(row.sb) >= low)
+
+
 def test_empty_tables(spark, documents):
     none, labels = documents.limit(0), spark.createDataFrame([], "doc_id long, quality long")
     assert near_duplicate_groups(none).count() == shards.assign_shards(none).count() == mixing.plan_mix(none).count() == 0
