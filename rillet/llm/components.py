@@ -15,10 +15,15 @@ def compact(rows: DataFrame) -> DataFrame:
 
     For tables of a few numbers a row that many steps read: on a large cluster
     a few links would otherwise cost thousands of tasks and files.
+
+    The planner's estimate of their size is dropped.  A checkpoint keeps it, and
+    that of a join is the product of both sides: where passes join their own
+    results, its digits multiply each time and soon fill the driver's memory.
     """
-    counted = Observation()
+    counted, spark = Observation(), rows.sparkSession
     done = materialize(rows.observe(counted, F.count(F.lit(1)).alias("n")))
-    return done.coalesce(1 + counted.get["n"] // ROWS_PER_TASK)
+    unestimated = DataFrame(spark._jsparkSession.createDataFrame(done._jdf.javaRDD(), done._jdf.schema()), spark)
+    return unestimated.coalesce(1 + counted.get["n"] // ROWS_PER_TASK)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

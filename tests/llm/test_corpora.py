@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm import compression_quality, mixing, quality_rules, shards
+from rillet.llm.components import connected_components
 from rillet.llm.fingerprints import add_sketch, containment, likeness, merge_sketches
 from rillet.llm.near_duplicates import near_duplicate_groups
 from rillet.llm.repeated_lines import remove_repeated_lines
@@ -54,6 +55,13 @@ def test_near_duplicates_equal_brute_force(documents):
     assert got == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_components_of_long_chains_keep_size_estimates_short(spark):
+    ids = random.Random(1).sample(range(10**6), 400)
+    found = connected_components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(i, min(ids)) for i in ids}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 1000
+
+
 def test_shards_are_even_and_slots_gapless(documents):
     rows = shards.assign_shards(documents, 6).collect()
     assert len(rows) == documents.count()
