stroke_alarm_episodes: convert each reading's value once

Symptom: decoding the readings took most of the job's CPU time, 62 of its task seconds on 2.9 million records.
Evidence: the plan had pushed the risk tests below the conversion of the value, so the filter held 21 copies of its regular expression and cast, each run again for every record.
Fix: the value is converted behind a generator, as the JSON parse already is, so that filters read the finished number; all jobs on vital signs share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1480 -> 427 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 110 -> 22 s, peak JVM execution memory of a task 152 -> 111 MB; at 6 GB of input CPU 5661 -> 1704 s, shuffle 3.93 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 146 -> 34 s, peak JVM execution memory of a task 339 -> 336 MB; with hot keys, at 1 GB of input CPU 1378 -> 542 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 96 -> 27 s, peak JVM execution memory of a task 152 -> 111 MB.

@@ -44,7 +44,9 @@ def decode_readings(msgs: DataFrame) -> DataFrame:
         F.when(F.col("is_object"), F.col("_p.type")).alias("type"),
         F.when(F.col("is_object"), F.col("_p.value")).alias("value_text"),
     )
-    return decoded.withColumn("value", decimal_text_to_double(F.col("value_text")))
+    # Risk scores test the value many times.  Behind a generator, as the parse is,
+    # it is converted once and not again in every test of a pushed-down filter.
+    return decoded.withColumn("value", F.explode(F.array(decimal_text_to_double(F.col("value_text")))))
 
 
 def risk_scores_from(msgs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rillet.plans import app_events, envelopes, logs, names, numbers, vitals
+from rillet.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -40,6 +41,12 @@ def test_each_payload_is_parsed_once(spark, sf001):
         assert plan_text(df).count("from_json(") == 1
 
 
+def test_each_value_is_converted_once_however_many_tests_read_it(spark, sf001):
+    scores = vitals.risk_scores_from(read_table(spark, sf001, "vital_msgs"))
+    for df in (vitals.pattern_candidates(scores), vitals.vital_risk_level_counts(spark, sf001)):
+        assert plan_text(df).count("RLIKE(") == 1
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(vitals.vital_risk_scores(spark, sf001))
     assert "msg_key" not in plan

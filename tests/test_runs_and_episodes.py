@@ -83,6 +83,23 @@ def test_every_alarm_is_in_one_episode(spark, odd):
     assert sorted(map(tuple, vitals.stroke_alarm_episodes(spark, odd).collect())) == merged_spans(spans)
 
 
+def vital_records(spark, payloads):
+    """One record a second for each payload; the first two come twice."""
+    records = [(i % 2, i, dt.datetime(2024, 1, 1, 8) + dt.timedelta(seconds=i), p) for i, p in enumerate(payloads)]
+    return spark.createDataFrame(records + records[:2], "topic_partition int, kafka_offset long, kafka_ts timestamp, payload string")
+
+
+def test_odd_readings_keep_their_rows_and_risks(spark):
+    # readings made up for this test, some of them damaged on purpose
+    payloads = ['{"userid":"a","type":"HR","value":"120"}', '{"userid":null,"type":"HR","value":135}', '{"userid":"a","type":"SBP","value":"NaN"}',
+                '{"userid":"a","type":"SBP"}', '{"type":"TEMP","value":38.1}', '{"userid":"a","value":1}', "{}", None, "", "[1]", '{"userid":']
+    scores = vitals.risk_scores_from(vital_records(spark, payloads))
+    got = [(r.kafka_offset, r.userid, r.type, r.value, r.risk) for r in scores.orderBy("kafka_offset").collect()]
+    assert got == [(0, "a", "HR", 120.0, 2), (1, None, "HR", 135.0, 3), (2, "a", "SBP", None, None), (3, "a", "SBP", None, None),
+                   (4, None, "TEMP", 38.1, 1), (5, "a", None, 1.0, 0), (6, None, None, None, None)]
+    assert [r.kafka_offset for r in vitals.pattern_candidates(scores).orderBy("kafka_offset").collect()] == [0, 1]
+
+
 def plain_nodes(value, path="$"):
     kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
     yield path, kind
