alarm_temperature_context: match alarms from their last reading backwards

Symptom: finding the alarms shuffled more rows than there are readings that could belong to one.
Evidence: each reading that can start an alarm was sent to two time buckets, and each partial match again; on 2.9 million records the second join alone took 641482 rows of partial matches.
Fix: the steps are joined from the last to the first. A last reading must also qualify as a first one, so the side that is sent twice is never the larger of the two.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1967 -> 644 s, shuffle 1.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 128 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9963 -> 2043 s, shuffle 8.83 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 229 -> 40 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1863 -> 780 s, shuffle 1.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 122 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,10 +7,14 @@ merged.
 
 Each step is filtered first, then the steps are chained with equi-joins on
 (key, time bucket) plus an order-and-bound condition.  With buckets as wide as
-the bound, a later row within the bound lies in its first row's bucket or the
-next one, so each partial match is joined against two buckets only: no
+the bound, an earlier row within the bound lies in its last row's bucket or the
+one before, so each partial match is joined against two buckets only: no
 cartesian product and no unbounded range scan.  Adaptive execution splits a
 hot key's buckets when they are skewed.
+
+The chain starts at the last step.  Patterns escalate, so their last step is the
+strictest: few partial matches are sent to two buckets each, and the many rows
+of the first step are sent to one.
 """
 
 from __future__ import annotations
@@ -63,20 +67,22 @@ def sequence_matches(
         )
         return picked.withColumn(f"{step.name}__bucket", F.floor(F.col(f"{step.name}__us") / F.lit(bound)).cast("long"))
 
-    first = steps[0].name
-    matches = step_rows(steps[0])
-    prev = steps[0]
-    for step in steps[1:]:
-        nxt = step_rows(step)
+    last = steps[-1].name
+    matches = step_rows(steps[-1])
+    later = steps[-1]
+    for step in reversed(steps[:-1]):
+        earlier = step_rows(step)
         probe = matches.withColumn(
-            "_join_bucket", F.explode(F.array(F.col(f"{first}__bucket"), F.col(f"{first}__bucket") + 1))
+            "_join_bucket", F.explode(F.array(F.col(f"{last}__bucket") - 1, F.col(f"{last}__bucket")))
         )
         cond = (
-            (probe[key] == nxt[key])
-            & (probe["_join_bucket"] == nxt[f"{step.name}__bucket"])
-            & lex_less([probe[f"{prev.name}_{c}"] for c in order], [nxt[f"{step.name}_{c}"] for c in order])
-            & ((nxt[f"{step.name}__us"] - probe[f"{first}__us"]) < F.lit(bound))
+            (probe[key] == earlier[key])
+            & (probe["_join_bucket"] == earlier[f"{step.name}__bucket"])
+            & lex_less([earlier[f"{step.name}_{c}"] for c in order], [probe[f"{later.name}_{c}"] for c in order])
+            & ((probe[f"{last}__us"] - earlier[f"{step.name}__us"]) < F.lit(bound))
+        )
+        matches = probe.join(earlier, cond, "inner").drop(earlier[key]).drop(
+            "_join_bucket", f"{step.name}__bucket", f"{step.name}__us"
         )
-        matches = probe.join(nxt, cond, "inner").drop(nxt[key]).drop("_join_bucket", f"{step.name}__bucket")
-        prev = step
-    return matches.drop(*[f"{s.name}__us" for s in steps[1:]], f"{first}__bucket")
+        later = step
+    return matches.select(key, *[f"{s.name}_{c}" for s in steps for c in fields])

@@ -27,6 +27,12 @@ def test_pattern_joins_are_bucketed_equi_joins(spark, sf001):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
 
 
+def test_first_steps_of_a_pattern_are_sent_to_one_bucket_only(spark, sf001):
+    plan = plan_text(vitals.alarms_from(vitals.risk_scores_from(read_table(spark, sf001, "vital_msgs"))))
+    doubled = [line for line in plan.split("\n") if "Generate explode" in line and "__bucket" in line]
+    assert len(doubled) == 2 and all("first_" not in line for line in doubled)
+
+
 def test_decoders_and_reports_stay_in_the_jvm(spark, sf001):
     for df in (vitals.vital_risk_scores(spark, sf001), vitals.vital_report_lines(spark, sf001),
                app_events.decode_app_events(spark, sf001), envelopes.clean_enrich_envelopes(spark, sf001),
