alarm_temperature_context: keep temperatures out of the search for copies

Symptom: every temperature reading crossed the network twice.
Evidence: dropping copies of records shuffled 1470401 readings (42 MB), most of them temperatures, which the search for the latest one then shuffled again.
Fix: copies are dropped only among the readings that can belong to an alarm. The latest temperature is the same with and without copies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1967 -> 644 s, shuffle 1.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 128 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9963 -> 2043 s, shuffle 8.83 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 229 -> 40 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1863 -> 780 s, shuffle 1.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 122 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -49,10 +49,14 @@ def decode_readings(msgs: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.explode(F.array(decimal_text_to_double(F.col("value_text")))))
 
 
-def risk_scores_from(msgs: DataFrame) -> DataFrame:
-    """Every record whose payload is a JSON object, with its reading and risk."""
+def risk_scores_from(msgs: DataFrame, once: bool = True) -> DataFrame:
+    """Every record whose payload is a JSON object, with its reading and risk.
+
+    With ``once`` false, copies of a record are not yet dropped.
+    """
     d = decode_readings(msgs).where("is_object").select(*RECORD_KEY, "kafka_ts", "userid", "type", "value")
-    d = distinct_records(d)
+    if once:
+        d = distinct_records(d)
     return d.withColumn("risk", risk_score(F.col("type"), F.col("value")))
 
 
@@ -158,7 +162,8 @@ def temperature_context_from(scores: DataFrame, alarms: DataFrame, target_rows:
 
     Alarms and temperature readings are put in one per-patient order and a
     running "latest temperature" is carried along it with an exact bucketed
-    prefix maximum, so a patient with a huge history is not one task.
+    prefix maximum, so a patient with a huge history is not one task.  Copies
+    of a temperature record don't change that maximum, so ``scores`` may hold some.
     """
     temps = scores.where((F.col("type") == "TEMP") & F.col("value").isNotNull()).select(
         "userid",
@@ -190,14 +195,14 @@ def temperature_context_from(scores: DataFrame, alarms: DataFrame, target_rows:
     return carried.where(F.col("_kind") == 1).select(
         "first_partition", "first_offset", "second_partition", "second_offset", "third_partition", "third_offset",
         "userid",
-        F.col("_latest.value").alias("temp_value"),
+        (F.col("_latest.value") + F.lit(0.0)).alias("temp_value"),  # a reading of -0.0 is given as 0.0
         F.col("_latest.risk").alias("temp_risk"),
     )
 
 
-def _scores(spark: SparkSession, tables: str) -> DataFrame:
+def _scores(spark: SparkSession, tables: str, once: bool = True) -> DataFrame:
     ensure_utc(spark)
-    return risk_scores_from(read_table(spark, tables, "vital_msgs"))
+    return risk_scores_from(read_table(spark, tables, "vital_msgs"), once)
 
 
 def vital_risk_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,12 +222,12 @@ def vital_report_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, tables: str, keep_temperatures: bool = False) -> DataFrame:
     """Decoded readings a pattern job needs, computed once and checkpointed:
-    the pattern's three steps read them in separate branches."""
-    scores = _scores(spark, tables)
+    the pattern's three steps read them in separate branches.  With
+    ``keep_temperatures``, copies of a record are not yet dropped."""
     if keep_temperatures:
         temps = (F.col("type") == "TEMP") & F.col("value").isNotNull()
-        return materialize(scores.where(temps | _any_step()))
-    return materialize(pattern_candidates(scores))
+        return materialize(_scores(spark, tables, once=False).where(temps | _any_step()))
+    return materialize(pattern_candidates(_scores(spark, tables)))
 
 
 def _any_step():
@@ -240,7 +245,9 @@ def vitals_stroke_alarms(spark: SparkSession, tables: str, within_seconds: float
 def alarm_temperature_context(spark: SparkSession, tables: str) -> DataFrame:
     """Each stroke-risk alarm with the latest temperature before it."""
     needed = _candidates(spark, tables, keep_temperatures=True)
-    return temperature_context_from(needed, alarms_from(needed))
+    # Only the pattern counts records: the many temperatures needn't be shuffled to find copies.
+    steps = materialize(distinct_records(pattern_candidates(needed)))
+    return temperature_context_from(needed, alarms_from(steps))
 
 
 def patient_daily_alarm_counts(spark: SparkSession, tables: str) -> DataFrame:

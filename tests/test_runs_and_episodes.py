@@ -100,6 +100,20 @@ def test_odd_readings_keep_their_rows_and_risks(spark):
     assert [r.kafka_offset for r in vitals.pattern_candidates(scores).orderBy("kafka_offset").collect()] == [0, 1]
 
 
+def test_temperatures_of_alarms_with_copies_and_odd_values(spark, tmp_path):
+    # readings made up for this test
+    def reading(user, kind, value):
+        return json.dumps({"userid": user, "type": kind, "value": value})
+
+    payloads = [reading("a", "TEMP", "-0.0"), reading("a", "HR", 95), reading("b", "HR", 95), reading("a", "SBP", 95), reading("b", "SBP", 95),
+                reading("a", "TEMP", None), reading(None, "TEMP", 40), reading("a", "HR", 140), reading("b", "HR", 140),
+                reading("a", "TEMP", 39.5), reading("b", "TEMP", 39.5), reading("a", "HR", 141)]
+    vital_records(spark, payloads).write.parquet(f"{tmp_path}/vital_msgs.parquet")
+    got = vitals.alarm_temperature_context(spark, str(tmp_path)).select("userid", "first_offset", "second_offset", "third_offset", "temp_value", "temp_risk")
+    assert sorted(map(repr, map(tuple, got.collect()))) == [
+        "('a', 1, 3, 7, 0.0, 3)", "('b', 2, 4, 8, None, None)"]
+
+
 def plain_nodes(value, path="$"):
     kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
     yield path, kind
