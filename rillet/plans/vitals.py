vital_risk_level_counts: drop copies of records on the columns that are counted

Symptom: the job shuffled 113 MB to count 2.9 million records by hour, type and risk level.
Evidence: 82 MB of that was the search for copies of records, which moved the exact time and value of every reading. The counts need neither, and such digits hardly compress.
Fix: the hour and the risk level are worked out first, and copies are dropped on the record's partition and offset with just the counted columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1637 -> 745 s, shuffle 1.14 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 123 -> 39 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7798 -> 3239 s, shuffle 7.39 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 227 -> 63 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1972 -> 726 s, shuffle 1.15 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 152 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -309,8 +309,11 @@ def patient_latest_vitals(spark: SparkSession, tables: str) -> DataFrame:
 
 def vital_risk_level_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Readings and distinct patients per hour, reading type and risk level."""
-    r = _scores(spark, tables).where(F.col("type").isin(*VITAL_TYPES) & F.col("risk").isNotNull())
-    return r.groupBy(window_start_ts(F.col("kafka_ts"), 3600).alias("window_start"), "type", "risk").agg(
+    r = _scores(spark, tables, once=False).where(F.col("type").isin(*VITAL_TYPES) & F.col("risk").isNotNull())
+    # Hour and risk stand for the exact time and value, so dropping copies shuffles neither.
+    window = window_start_ts(F.col("kafka_ts"), 3600).alias("window_start")
+    r = distinct_records(r.select(*RECORD_KEY, window, "type", "risk", "userid"))
+    return r.groupBy("window_start", "type", "risk").agg(
         F.count(F.lit(1)).alias("reading_count"), F.countDistinct("userid").alias("patient_count")
     )
 

@@ -53,6 +53,11 @@ def test_each_value_is_converted_once_however_many_tests_read_it(spark, sf001):
         assert plan_text(df).count("RLIKE(") == 1
 
 
+def test_risk_counts_shuffle_neither_values_nor_exact_times(spark, sf001):
+    shuffles = [line for line in plan_text(vitals.vital_risk_level_counts(spark, sf001)).split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and all("value#" not in line and "kafka_ts#" not in line for line in shuffles)
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(vitals.vital_risk_scores(spark, sf001))
     assert "msg_key" not in plan

@@ -114,6 +114,16 @@ def test_temperatures_of_alarms_with_copies_and_odd_values(spark, tmp_path):
         "('a', 1, 3, 7, 0.0, 3)", "('b', 2, 4, 8, None, None)"]
 
 
+def test_risk_levels_count_records_once_and_known_patients(spark, tmp_path):
+    # readings made up for this test; equal readings of one patient are records of their own
+    payloads = ['{"userid":"a","type":"HR","value":95}', '{"type":"HR","value":"96"}', '{"userid":"a","type":"HR","value":95}', '{"userid":"b","type":"HR","value":99}',
+                '{"userid":"","type":"TEMP","value":37}', '{"userid":"a","type":"hr","value":95}', '{"userid":"a","value":95}', '{"userid":"a","type":"SBP","value":null}', None]
+    vital_records(spark, payloads).write.parquet(f"{tmp_path}/vital_msgs.parquet")
+    eight = dt.datetime(2024, 1, 1, 8)
+    got = vitals.vital_risk_level_counts(spark, str(tmp_path)).where(F.col("window_start") == F.lit(eight)).drop("window_start")
+    assert sorted(map(tuple, got.collect())) == [("HR", 1, 4, 2), ("TEMP", 0, 1, 1)]
+
+
 def plain_nodes(value, path="$"):
     kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
     yield path, kind
